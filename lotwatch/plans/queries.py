@@ -569,3 +569,77 @@ def near_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manufacturer_of(col: str = "manufacturer_data"):
     return json_text_field(col, "name")
+
+
+# ------------------------------------------------------------ publishing and runs
+
+
+def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage, validate and promote the report; the output is what readers now see."""
+    from lotwatch.plans.daily_run import publish_report as publish
+    from lotwatch.sources.storage import VersionedTable
+
+    table = VersionedTable(spark, new_run_folder(spark, "segment_report"))
+    _, current = publish(table, segment_report(spark, data_dir))
+    return current.select(*SEG, "recommended_price", "risk_score", "snapshot_date")
+
+
+def run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One appended statistics row for a backfill-based daily run."""
+    from lotwatch.plans.daily_run import run_statistics_row
+
+    inp = Inputs(spark, data_dir)
+    folder = new_run_folder(spark, "run_stats")
+    history = pr.latest_pair_changes(inp.obs, inp.settings)
+    row = run_statistics_row(
+        spark,
+        inp.run_date,
+        inp.lifecycle,
+        inp.listings,
+        len(inp.dated_snapshots),
+        history,
+        inp.newest_date,
+        segment_report_frame(inp),
+        "success",
+        "merge,transform,price_tracking,analytics",
+        0.0,
+        None,
+    )
+    append_rows(row, f"{folder}/run_stats")
+    return spark.read.parquet(f"{folder}/run_stats").select(
+        "run_date", "merged_total", "merged_active", "merged_sold", "standart_total", "standart_active",
+        "standart_sold", "snapshots_processed", "price_changes_today", "analytics_groups", "status",
+        "duration_seconds",
+    )
+
+
+def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole daily run on a fresh warehouse seeded with the stored state and log."""
+    from lotwatch.plans.daily_run import DailyRun, results_frame
+
+    inp = Inputs(spark, data_dir)
+    run = DailyRun(spark, new_run_folder(spark, "warehouse"), inp.settings)
+    run.seed(inp.state, inp.price_log)
+    results = run.run(inp.snapshots, inp.calendar, inp.run_date)
+    return results_frame(spark, results)
+
+
+def database_table_io(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round trip of the stored state through an embedded database.
+
+    The embedded in-memory database lives inside this Spark process only; a
+    cluster passes the JDBC URL of a shared database to the same functions.
+    """
+    from lotwatch.sources.jdbc import JdbcTables, embedded_derby_url
+
+    inp = Inputs(spark, data_dir)
+    db = JdbcTables(embedded_derby_url("listing_state_io"))
+    state = inp.state.select("internal_id", "id", "price", "date_added", "date_sold")
+    db.write(state, "listing_state", mode="overwrite")
+    return db.read(
+        spark,
+        "listing_state",
+        columns=["internal_id", "id", "price", "date_added", "date_sold"],
+        where='"date_sold" IS NULL',
+        partition_column="internal_id",
+    )

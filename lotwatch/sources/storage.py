@@ -109,8 +109,8 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(self.part_path(version, part))
 
-    def commit(self, parts: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> int:
-        """Write all parts into a new version, then publish it with one marker."""
+    def stage(self, parts: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> int:
+        """Write all parts into a new, not yet visible version."""
         version = self._next_version()
         partition_by = partition_by or {}
         for part, df in parts.items():
@@ -118,7 +118,19 @@ class VersionedTable:
             if partition_by.get(part):
                 writer = writer.partitionBy(*partition_by[part])
             writer.parquet(self.part_path(version, part))
+        return version
+
+    def read_staged(self, version: int, part: str = "data") -> DataFrame:
+        return self.spark.read.parquet(self.part_path(version, part))
+
+    def promote(self, version: int) -> None:
+        """Make a staged version the current one by writing its marker."""
         self._fs.touch(self._fs.child(f"{_MARKER_DIR}/{version:08d}"))
+
+    def commit(self, parts: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> int:
+        """Write all parts into a new version, then publish it with one marker."""
+        version = self.stage(parts, partition_by)
+        self.promote(version)
         return version
 
 
