@@ -111,7 +111,7 @@ def unrecorded_price_changes(events: DataFrame, log: DataFrame | None) -> DataFr
     if log is None:
         return events
     keys = log.select("id", "change_date").distinct()
-    return events.join(keys, ["id", "change_date"], "left_anti")
+    return events.join(keys, ["id", "change_date"], "left_anti").select(*events.columns)
 
 
 def price_log_cleanup(log: DataFrame, settings: MarketSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, DataFrame]:

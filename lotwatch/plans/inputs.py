@@ -74,7 +74,9 @@ class Inputs:
     # ---- dates
     @cached_property
     def dated_snapshots(self) -> list[tuple[dt.date, str]]:
-        rows = self.calendar.where(F.col("snapshot_date").isNotNull()).select("snapshot_date", "snapshot_name").collect()
+        from lotwatch.plans.store import delivered_snapshots
+
+        rows = delivered_snapshots(self.snapshots).select("snapshot_date", "snapshot_name").collect()
         return sorted((r[0], r[1]) for r in rows)
 
     @cached_property

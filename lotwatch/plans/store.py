@@ -34,6 +34,14 @@ class MergeResult:
     version: int | None
 
 
+def delivered_snapshots(raw_snapshots: DataFrame) -> DataFrame:
+    """Distinct dated snapshot names of the raw table, with their dates."""
+    names = raw_snapshots.select("snapshot_name").distinct()
+    return names.select("snapshot_name", snapshot_date_of("snapshot_name").alias("snapshot_date")).where(
+        F.col("snapshot_date").isNotNull()
+    )
+
+
 class LifecycleStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -79,8 +87,9 @@ class LifecycleStore:
         state = self.lifecycle()
         ledger = self.ledger()
         through = self.processed_through()
-        # The delivery calendar has one row per snapshot day: small enough to read.
-        cal_rows = calendar.where(F.col("snapshot_date").isNotNull()).select("snapshot_name", "snapshot_date").collect()
+        # Work comes from the snapshot names present in the data, so a day missing
+        # from the delivery calendar is still applied. One row per day: small.
+        cal_rows = delivered_snapshots(raw_snapshots).collect()
         recorded = set() if ledger is None else {r[0] for r in ledger.select("snapshot_name").collect()}
         todo = sorted(
             (r["snapshot_date"], r["snapshot_name"])
