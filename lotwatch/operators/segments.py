@@ -391,8 +391,11 @@ REPORT_COLUMNS = (
 )
 
 
-def finish_report(merged: DataFrame, as_of: dt.date, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Zero-fill, then max buy price and risk on the filled values, stamped ``as_of``."""
+def finish_report(merged: DataFrame, as_of: dt.date | None, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Zero-fill, then max buy price and risk on the filled values, stamped ``as_of``.
+
+    With ``as_of`` None the rows keep the ``snapshot_date`` column they carry.
+    """
     filled = fill_metric_defaults(merged)
     scored = filled.withColumn(
         "max_buy_price",
@@ -403,24 +406,33 @@ def finish_report(merged: DataFrame, as_of: dt.date, settings: MarketSettings =
         ),
     )
     scored = scored.select("*", *risk_columns(F.col("percent_sold_in_cat1"), F.col("avg_days_in_cat1")))
-    return scored.withColumn("snapshot_date", F.lit(as_of).cast("date")).select(*REPORT_COLUMNS)
+    if as_of is not None:
+        scored = scored.withColumn("snapshot_date", F.lit(as_of).cast("date"))
+    return scored.select(*REPORT_COLUMNS)
 
 
 # ------------------------------------------------------------ fused report
 
 
-def _price_cells(prepared: DataFrame, drops: DataFrame | None, run_date: dt.date, settings: MarketSettings) -> DataFrame:
-    """Prepared rows reduced to additive sums per (segment, price) cell."""
+def _price_cells(
+    prepared: DataFrame, drops: DataFrame | None, run_date: dt.date | None, settings: MarketSettings, by: list[str]
+) -> DataFrame:
+    """Prepared rows reduced to additive sums per (segment, price) cell.
+
+    ``by`` are extra leading keys (such as a report date); with them, drops are
+    matched on ``id`` and those keys, and the cohort flag ``in_cohort`` must be
+    a column of the prepared rows.
+    """
     p = prepared
     if drops is not None:
-        p = p.join(drops.select("id", "price_drop_abs", "price_drop_pct", "price_changes"), "id", "left")
+        p = p.join(drops.select("id", *by, "price_drop_abs", "price_drop_pct", "price_changes"), ["id", *by], "left")
     else:
         p = p.select("*", *[F.lit(None).cast("double").alias(c) for c in ("price_drop_abs", "price_drop_pct", "price_changes")])
     sold = _sold()
     has_drop = sold & F.col("price_changes").isNotNull()
-    cohort = _cohort(run_date, settings)
+    cohort = F.col("in_cohort") if "in_cohort" in p.columns else _cohort(run_date, settings)
     dom = F.col("days_on_market").cast("double")
-    return with_seg(p).groupBy("seg", F.col("price").cast("double").alias("price")).agg(
+    return with_seg(p).groupBy(*by, "seg", F.col("price").cast("double").alias("price")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(sold).alias("n_sold"),
         F.sum(F.when(sold, dom)).alias("sum_dom_sold"),
@@ -444,8 +456,9 @@ def _price_cells(prepared: DataFrame, drops: DataFrame | None, run_date: dt.date
 def segment_metrics(
     prepared: DataFrame,
     drops: DataFrame | None,
-    run_date: dt.date,
+    run_date: dt.date | None,
     settings: MarketSettings = DEFAULT_SETTINGS,
+    by: list[str] | None = None,
 ) -> DataFrame:
     """All report metrics per segment, before zero-filling and scores.
 
@@ -453,8 +466,9 @@ def segment_metrics(
     sums, one shuffle to segments for the min/max window, then the final
     aggregate reuses that partitioning.
     """
-    cells = _price_cells(prepared, drops, run_date, settings)
-    w = Window.partitionBy("seg")
+    by = list(by or [])
+    cells = _price_cells(prepared, drops, run_date, settings, by)
+    w = Window.partitionBy(*by, "seg")
     mn = F.min("price").over(w)
     mx = F.max("price").over(w)
     c1, c2 = tier_limits(mn, mx)
@@ -467,7 +481,7 @@ def segment_metrics(
         return F.sum(F.when(cond, value).otherwise(F.lit(0)))
 
     sold_price = F.col("price") * F.col("n_sold")
-    agg = tiered.groupBy("seg").agg(
+    agg = tiered.groupBy(*by, "seg").agg(
         F.min("price").alias("min_price"),
         (F.sum(F.col("price") * F.col("n")) / F.sum("n")).alias("avg_price"),
         F.max("price").alias("max_price"),

@@ -643,3 +643,12 @@ def database_table_io(spark: SparkSession, data_dir: str) -> DataFrame:
         where='"date_sold" IS NULL',
         partition_column="internal_id",
     )
+
+
+def segment_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report as published on each day of the newest snapshot's month."""
+    from lotwatch.plans.history import segment_report_history as history_job
+
+    inp = Inputs(spark, data_dir)
+    last = inp.newest_date
+    return history_job(inp.listings, inp.obs, _history(inp), last.replace(day=1), last, inp.settings)
