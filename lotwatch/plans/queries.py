@@ -25,7 +25,7 @@ from lotwatch.operators.standardize import json_attributes, title_attributes
 from lotwatch.plans.inputs import Inputs
 from lotwatch.plans.store import LifecycleStore
 from lotwatch.sources import snapshots as sn
-from lotwatch.sources.storage import append_rows, new_run_folder
+from lotwatch.sources.storage import append_rows, new_run_folder, work_root
 
 log = logging.getLogger("lotwatch")
 
@@ -652,3 +652,30 @@ def segment_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     last = inp.newest_date
     return history_job(inp.listings, inp.obs, _history(inp), last.replace(day=1), last, inp.settings)
+
+
+# ------------------------------------------------------------ models
+
+
+def price_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fair price for unsold listings; the held-out error is logged with its baseline."""
+    from lotwatch.operators.models import price_estimator as estimate
+
+    # Training, held-out scoring and estimation all read the prepared rows:
+    # compute them once and cut the lineage in the shared checkpoint folder.
+    work_root(spark)
+    result = estimate(Inputs(spark, data_dir).prepared().checkpoint())
+    err = result.holdout_error.first()
+    log.warning(
+        "price estimator on %d held-out sales: median relative error %.4f (segment-mean baseline %.4f)",
+        err["holdout_rows"], err["model_median_rel_error"] or float("nan"), err["baseline_median_rel_error"] or float("nan"),
+    )
+    return result.estimates
+
+
+def sale_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lotwatch.operators.models import sale_probability_model as model
+
+    inp = Inputs(spark, data_dir)
+    work_root(spark)
+    return model(inp.listings.checkpoint(), inp.events.checkpoint(), inp.newest_date).estimates
