@@ -31,9 +31,20 @@ from lotwatch.settings import PAYLOAD_COLUMNS
 KEY_BUCKET_WIDTH = 1 << 16
 
 
+def daily_summary(obs: DataFrame) -> DataFrame:
+    """One row per ``(id, snapshot_date)``: its row count and lowest non-NULL price.
+
+    The lifecycle, the flow counts and the price history all start from this
+    one aggregation, so a plan that needs several of them shuffles it once.
+    """
+    return obs.groupBy("id", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("price").alias("price")
+    )
+
+
 def presence(obs: DataFrame) -> DataFrame:
     """Distinct ``(id, snapshot_date)`` sightings with their row counts."""
-    return obs.groupBy("id", "snapshot_date").agg(F.count(F.lit(1)).alias("n_rows"))
+    return daily_summary(obs).select("id", "snapshot_date", "n_rows")
 
 
 def calendar_of(dates: DataFrame) -> DataFrame:
@@ -100,8 +111,9 @@ def assign_surrogate_keys(
 
 def lifecycle_spans(obs: DataFrame) -> DataFrame:
     """Per id: first and last sighting date, and its sale date from the calendar."""
-    cal = calendar_of(obs)
-    spans = presence(obs).groupBy("id").agg(
+    pres = presence(obs)
+    cal = calendar_of(pres)
+    spans = pres.groupBy("id").agg(
         F.min("snapshot_date").alias("date_added"), F.max("snapshot_date").alias("last_seen")
     )
     nxt, cond = _next_date(cal, "last_seen", "date_sold")
@@ -188,7 +200,8 @@ def flow_counts_with_totals(events: DataFrame) -> DataFrame:
 
 def snapshot_flow_counts(obs: DataFrame) -> DataFrame:
     """Per date: listings added, sold and reactivated, plus a totals row."""
-    return flow_counts_with_totals(flow_events(presence(obs), calendar_of(obs)))
+    pres = presence(obs)
+    return flow_counts_with_totals(flow_events(pres, calendar_of(pres)))
 
 
 def ledger_rows(events: DataFrame, processed_at: dt.datetime) -> DataFrame:
@@ -214,7 +227,7 @@ def ledger_append(ledger: DataFrame | None, new_records: DataFrame) -> DataFrame
 
 def listing_episodes(obs: DataFrame) -> DataFrame:
     """Maximal runs of consecutive calendar days on which each id was online."""
-    cal = calendar_of(obs)
+    cal = calendar_of(presence(obs))
     newest = cal.agg(F.max("day_index").alias("_newest"))
     pres = presence(obs).join(F.broadcast(cal.select("snapshot_date", "day_index")), "snapshot_date")
     w = Window.partitionBy("id").orderBy("day_index")
@@ -267,7 +280,7 @@ def merge_into_state(
     counts. Stored rows keep key, payload and ``date_added``; rows active in the
     state count as seen on ``processed_through``.
     """
-    cal = calendar_of(pending_obs)
+    cal = calendar_of(presence(pending_obs))
     first_pending = cal.agg(F.min("snapshot_date").alias("_first_pending"))
     spans = lifecycle_spans(pending_obs).select(
         "id", F.col("date_added").alias("_first_seen"), "last_seen", F.col("date_sold").alias("_next_sold")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window
 
-from lotwatch.operators.lifecycle import calendar_of
+from lotwatch.operators.lifecycle import calendar_of, daily_summary, presence
 from lotwatch.settings import DEFAULT_SETTINGS, MarketSettings
 
 PRICE = T.DecimalType(18, 2)
@@ -28,11 +28,11 @@ HISTORY_COLUMNS = ("id", "old_price", "new_price", "change_date")
 
 
 def daily_prices(obs: DataFrame) -> DataFrame:
-    """Lowest non-NULL price per id and snapshot date."""
+    """Lowest non-NULL price per id and snapshot date (from the shared daily summary)."""
     return (
-        obs.where(F.col("id").isNotNull() & F.col("price").isNotNull())
-        .groupBy("id", "snapshot_date")
-        .agg(F.min("price").alias("price"))
+        daily_summary(obs.where(F.col("id").isNotNull()))
+        .where(F.col("price").isNotNull())
+        .select("id", "snapshot_date", "price")
     )
 
 
@@ -71,8 +71,8 @@ def price_changes(
 
 def price_history_all_pairs(obs: DataFrame, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Events between every pair of consecutive calendar dates of the span."""
-    cal = calendar_of(obs).select("snapshot_date", "prev_date")
     daily = daily_prices(obs)
+    cal = calendar_of(presence(obs)).select("snapshot_date", "prev_date")
     cur = daily.join(F.broadcast(cal), "snapshot_date").where(F.col("prev_date").isNotNull())
     prev = daily.select(
         "id", F.col("snapshot_date").alias("prev_date"), F.col("price").alias("old_price")

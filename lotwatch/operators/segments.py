@@ -228,15 +228,17 @@ def liquidity_30d(
     return expand_seg(out) if by is None else out
 
 
-def listing_price_drop(history: DataFrame, sold_ids: DataFrame) -> DataFrame:
+def listing_price_drop(history: DataFrame, sold_ids: DataFrame | None) -> DataFrame:
     """Per sold id with history: first old price minus last new price.
 
     ``history`` has ``id, old_price, new_price, change_date`` and optionally
     ``source`` (0 for stored rows, 1 for new events) to order rows of one day.
-    History is first cut to sold ids (a semi join), then aggregated per id.
+    History is first cut to ``sold_ids`` (a semi join) when given, then
+    aggregated per id.
     """
     h = history if "source" in history.columns else history.withColumn("source", F.lit(0))
-    h = h.join(sold_ids.select("id").distinct(), "id", "left_semi")
+    if sold_ids is not None:
+        h = h.join(sold_ids.select("id").distinct(), "id", "left_semi")
     order = F.struct("change_date", "source", "old_price", "new_price")
     agg = h.groupBy("id").agg(
         F.min_by(F.col("old_price").cast("double"), order).alias("start_price"),

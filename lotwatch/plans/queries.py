@@ -499,9 +499,10 @@ def fill_metric_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_report_frame(inp: Inputs) -> DataFrame:
     """The report plan: one pass over prepared rows joined to their price drops."""
-    p = inp.prepared()
-    drops = sg.listing_price_drop(_history(inp), p.where(F.col("date_sold_valid").isNotNull()).select("id"))
-    return sg.segment_report(p, drops, inp.run_date, inp.settings)
+    # Drops are computed for every listing with history and meet the prepared
+    # rows in one join on id; only sold rows use them.
+    drops = sg.listing_price_drop(_history(inp), None)
+    return sg.segment_report(inp.prepared(), drops, inp.run_date, inp.settings)
 
 
 def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
