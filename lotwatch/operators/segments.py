@@ -301,12 +301,14 @@ def segment_risk(sales: DataFrame, cheap: DataFrame) -> DataFrame:
 
 
 def merge_segment_metrics(stats: DataFrame, *metrics: DataFrame) -> DataFrame:
-    """Left-join metric tables onto the segment list, skipping empty ones."""
+    """Left-join metric tables onto the segment list.
+
+    An empty metric table contributes NULL columns, the same as skipping it,
+    so no table is inspected ahead of the join.
+    """
     base = with_seg(stats)
     seen = set(base.columns)
     for m in metrics:
-        if m.isEmpty():
-            continue
         mm = with_seg(m)
         cols = [c for c in mm.columns if c not in seen]
         base = base.join(mm.select("seg", *cols), "seg", "left")

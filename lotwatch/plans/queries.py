@@ -489,8 +489,17 @@ def segment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight separate metric tables joined onto the segment list.
+
+    All of them read the same prepared rows, so those are computed once and
+    checkpointed to the shared folder before the branches fan out.
+    """
     inp = Inputs(spark, data_dir)
-    return sg.merged_metric_tables(inp.prepared(), _drops(inp), inp.run_date, inp.settings)
+    work_root(spark)
+    prepared = inp.prepared().checkpoint()
+    sold = prepared.where(F.col("date_sold_valid").isNotNull()).select("id")
+    drops = sg.listing_price_drop(_history(inp), sold)
+    return sg.merged_metric_tables(prepared, drops, inp.run_date, inp.settings)
 
 
 def fill_metric_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,9 +47,11 @@ class StreamingPriceEvents:
                 return
             daily = pr.daily_prices(obs)
             marks = obs.select("snapshot_date").distinct().withColumn("seen", F.lit(True))
-            for d in dates:
-                self._write_partition(daily, self.daily_path, "snapshot_date", d)
-                self._write_partition(marks, self.calendar_path, "snapshot_date", d)
+            # Each batch date's partitions are replaced as a whole, in one write each.
+            for df, path in ((daily, self.daily_path), (marks, self.calendar_path)):
+                df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                    "snapshot_date"
+                ).parquet(path)
             cal = lc.calendar_of(self.spark.read.parquet(self.calendar_path)).collect()
             following = {r["snapshot_date"]: r["next_date"] for r in cal}
             affected = set(dates) | {following[d] for d in dates if following.get(d) is not None}
