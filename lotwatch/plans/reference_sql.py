@@ -329,6 +329,210 @@ SELECT manufacturer, model, model_year, fuel, gearbox, mileage_band,
 FROM r"""
 )
 
+# Sold ids as of the newest date, and the stored log plus span events.
+_HISTORY = """,
+history AS (
+  SELECT id, CAST(old_price AS DOUBLE) AS old_price, CAST(new_price AS DOUBLE) AS new_price, change_date, 0 AS source
+  FROM price_log
+  UNION ALL
+  SELECT id, CAST(old_price AS DOUBLE), CAST(new_price AS DOUBLE), change_date, 1 FROM events
+)"""
+
+LISTING_PRICE_DROP = (
+    "WITH"
+    + _LIFECYCLE
+    + _EVENTS
+    + _HISTORY
+    + """,
+sold AS (SELECT DISTINCT id FROM life WHERE date_sold <= (SELECT max(d) FROM cal)),
+ordered AS (
+  SELECT h.*, row_number() OVER (PARTITION BY id ORDER BY change_date, source, old_price, new_price) AS fwd,
+         row_number() OVER (PARTITION BY id ORDER BY change_date DESC, source DESC, old_price DESC, new_price DESC) AS bwd
+  FROM history h WHERE id IN (SELECT id FROM sold)
+),
+agg AS (
+  SELECT id, max(CASE WHEN fwd = 1 THEN old_price END) AS start_price,
+         max(CASE WHEN bwd = 1 THEN new_price END) AS end_price, CAST(count(*) AS BIGINT) AS price_changes
+  FROM ordered GROUP BY id
+)
+SELECT id, start_price, end_price,
+       CASE WHEN start_price <> 0 THEN start_price - end_price END AS price_drop_abs,
+       CASE WHEN start_price <> 0 THEN (start_price - end_price) / start_price * 100 END AS price_drop_pct,
+       price_changes
+FROM agg"""
+)
+
+DAYS_TO_SALE_AFTER_CUT = (
+    "WITH"
+    + _LIFECYCLE
+    + _EVENTS
+    + """,
+sold AS (SELECT id, max(date_sold) AS date_sold FROM life WHERE date_sold <= (SELECT max(d) FROM cal) GROUP BY id),
+cuts AS (SELECT e.id, e.change_date, s.date_sold FROM events e JOIN sold s ON e.id = s.id
+         WHERE e.new_price < e.old_price AND e.change_date <= s.date_sold)
+SELECT id, max(change_date) AS last_cut_date, any_value(date_sold) AS date_sold, CAST(count(*) AS BIGINT) AS cuts,
+       CAST(any_value(date_sold) - max(change_date) AS INT) AS days_to_sale
+FROM cuts GROUP BY id"""
+)
+
+_FIRST_ROWS = """,
+first_rows AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY internal_id) AS rk FROM life) WHERE rk = 1),
+sellers AS (
+  SELECT *, CASE WHEN json_valid(regexp_replace(premise_data, '^\\s+|\\s+$', '', 'g'))
+                  AND json_type(regexp_replace(premise_data, '^\\s+|\\s+$', '', 'g')) = 'OBJECT'
+                  AND json_type(regexp_replace(premise_data, '^\\s+|\\s+$', '', 'g'), '$.id') IN ('UBIGINT', 'BIGINT')
+             THEN CAST(json_extract(regexp_replace(premise_data, '^\\s+|\\s+$', '', 'g'), '$.id') AS BIGINT) END AS premise_id
+  FROM first_rows
+)"""
+
+DEALER_INVENTORY_REPORT = (
+    "WITH"
+    + _LIFECYCLE
+    + _FIRST_ROWS
+    + """,
+per AS (
+  SELECT premise_id, count(*) AS listings, count(*) FILTER (WHERE date_sold IS NULL) AS active,
+         count(*) FILTER (WHERE date_sold IS NOT NULL) AS sold,
+         avg(date_sold - date_added) AS avg_days_to_sell, avg(CAST(price AS DOUBLE)) AS avg_first_price
+  FROM sellers WHERE premise_id IS NOT NULL GROUP BY premise_id
+)
+SELECT p.premise_id, p.name, CAST(coalesce(listings, 0) AS BIGINT) AS listings,
+       CAST(coalesce(active, 0) AS BIGINT) AS active, CAST(coalesce(sold, 0) AS BIGINT) AS sold,
+       CAST(avg_days_to_sell AS DOUBLE) AS avg_days_to_sell, avg_first_price
+FROM premises p LEFT JOIN per ON per.premise_id = p.premise_id"""
+)
+
+SELLER_PRICE_CUT_SHARE = (
+    "WITH"
+    + _LIFECYCLE
+    + _EVENTS
+    + _FIRST_ROWS
+    + """,
+cuts AS (SELECT id, count(*) AS n, sum((CAST(old_price AS DOUBLE) - CAST(new_price AS DOUBLE)) / CAST(old_price AS DOUBLE) * 100) AS pct
+         FROM events WHERE new_price < old_price GROUP BY id),
+per AS (
+  SELECT s.premise_id, count(*) AS listings, count(c.id) AS cut_listings, sum(c.pct) / sum(c.n) AS avg_cut_pct
+  FROM sellers s LEFT JOIN cuts c ON c.id = s.id WHERE s.premise_id IS NOT NULL GROUP BY s.premise_id
+)
+SELECT p.premise_id, CAST(coalesce(listings, 0) AS BIGINT) AS listings, CAST(coalesce(cut_listings, 0) AS BIGINT) AS cut_listings,
+       CASE WHEN listings > 0 THEN cut_listings / listings END AS cut_share, avg_cut_pct
+FROM premises p LEFT JOIN per ON per.premise_id = p.premise_id"""
+)
+
+RELISTED_VEHICLES = (
+    "WITH"
+    + _LIFECYCLE
+    + _FIRST_ROWS
+    + """
+SELECT o.id AS old_id, n.id AS new_id, o.premise_id, o.custom_id, o.date_sold, n.date_added AS new_date_added,
+       CAST(n.date_added - o.date_sold AS INT) AS gap_days
+FROM sellers o JOIN sellers n
+  ON o.premise_id = n.premise_id AND o.custom_id = n.custom_id AND o.id <> n.id
+WHERE o.date_sold IS NOT NULL AND n.date_added >= o.date_sold AND n.date_added <= o.date_sold + 14"""
+)
+
+DAILY_MARKET_SUMMARY = (
+    "WITH"
+    + _OBSERVATIONS
+    + """,
+per_id AS (SELECT snapshot_date, id, min(price) AS price FROM seen GROUP BY 1, 2),
+pres AS (SELECT id, snapshot_date AS d, count(*) AS n FROM seen GROUP BY 1, 2),
+seq AS (SELECT p.*, lag(d) OVER (PARTITION BY id ORDER BY d) AS prev_seen, lead(d) OVER (PARTITION BY id ORDER BY d) AS next_seen FROM pres p),
+ev AS (SELECT s.*, c.nd FROM seq s JOIN cal c ON s.d = c.d),
+added AS (SELECT d, sum(n) AS n FROM ev WHERE prev_seen IS NULL GROUP BY d),
+sold AS (SELECT nd AS d, count(*) AS n FROM ev WHERE nd IS NOT NULL AND (next_seen IS NULL OR next_seen <> nd) GROUP BY nd)
+SELECT p.snapshot_date, CAST(count(*) AS BIGINT) AS online,
+       CAST(coalesce(any_value(a.n), 0) AS BIGINT) AS new, CAST(coalesce(any_value(s.n), 0) AS BIGINT) AS sold,
+       avg(CAST(price AS DOUBLE)) AS mean_price, median(CAST(price AS DOUBLE)) AS median_price
+FROM per_id p LEFT JOIN added a ON a.d = p.snapshot_date LEFT JOIN sold s ON s.d = p.snapshot_date
+GROUP BY p.snapshot_date"""
+)
+
+WEEKLY_MAKE_PRICE_TREND = (
+    "WITH"
+    + _OBSERVATIONS
+    + f""",
+low AS (
+  SELECT snapshot_date, id, price, {_json('manufacturer_data', 'name')} AS manufacturer,
+         row_number() OVER (PARTITION BY snapshot_date, id ORDER BY price, {_json('manufacturer_data', 'name')} NULLS FIRST) AS rk
+  FROM seen WHERE price IS NOT NULL
+)
+SELECT manufacturer, CAST(date_trunc('week', snapshot_date) AS DATE) AS week_start, CAST(count(*) AS BIGINT) AS observations,
+       CAST(count(DISTINCT id) AS BIGINT) AS listings, avg(CAST(price AS DOUBLE)) AS mean_price
+FROM low WHERE rk = 1 AND price BETWEEN 30000 AND 5000000
+GROUP BY ALL"""
+)
+
+REGION_LIQUIDITY_30D = (
+    "WITH"
+    + _PREPARED
+    + """
+SELECT locality, CAST(count(*) FILTER (WHERE date_added >= run_date - 30) AS BIGINT) AS total_count_30d,
+       CAST(count(*) FILTER (WHERE date_added >= run_date - 30 AND date_sold_valid IS NOT NULL) AS BIGINT) AS sold_30d,
+       CASE WHEN count(*) FILTER (WHERE date_added >= run_date - 30) > 0
+            THEN count(*) FILTER (WHERE date_added >= run_date - 30 AND date_sold_valid IS NOT NULL)
+                 / count(*) FILTER (WHERE date_added >= run_date - 30) END AS sell_ratio_30d
+FROM prepared GROUP BY locality"""
+)
+
+TIME_ON_MARKET_SURVIVAL = (
+    "WITH"
+    + _LIFECYCLE
+    + f""",
+first_rows AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY internal_id) AS rk FROM life) WHERE rk = 1),
+dur AS (
+  SELECT {_json('manufacturer_data', 'name')} AS manufacturer, date_sold IS NOT NULL AS sold,
+         CAST(CASE WHEN date_sold IS NOT NULL THEN date_sold - date_added
+                   ELSE (SELECT max(d) FROM cal) + 1 - date_added END AS INT) AS days
+  FROM first_rows
+),
+cells AS (SELECT manufacturer, days, count(*) AS n, count(*) FILTER (WHERE sold) AS s FROM dur GROUP BY ALL),
+risk AS (SELECT *, sum(n) OVER (PARTITION BY manufacturer ORDER BY days DESC) AS at_risk FROM cells),
+ev AS (SELECT * FROM risk WHERE s > 0)
+SELECT manufacturer, days, CAST(at_risk AS BIGINT) AS at_risk, CAST(s AS BIGINT) AS sold,
+       product(1 - s / at_risk) OVER (PARTITION BY manufacturer ORDER BY days ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS survival
+FROM ev"""
+)
+
+JSON_ATTRIBUTES = (
+    "WITH"
+    + _LIFECYCLE
+    + f"""
+SELECT internal_id, {_json('category_data', 'name')} AS category, {_json('category_data', 'seo_name')} AS body,
+       {_json('fuel_data', 'name')} AS fuel, {_json('gearbox_data', 'name')} AS gearbox,
+       {_json('locality_data', 'region')} AS locality, {_json('manufacturer_data', 'name')} AS manufacturer,
+       {_json('model_data', 'name')} AS model, {_json('premise_data', 'name')} AS seller
+FROM life"""
+)
+
+MILEAGE_BANDS = (
+    "WITH"
+    + _PREPARED
+    + """
+SELECT id, mileage, mileage_band, manufacturer, model, model_year, fuel, gearbox, price, date_added,
+       date_sold_valid, days_on_market, days_on_sale_now
+FROM prepared"""
+)
+
+DEDUPE_LATEST = (
+    "WITH"
+    + _PREPARED
+    + """
+SELECT id, internal_id, price, date_added, date_sold FROM latest"""
+)
+
+SEGMENT_PRICE_STATS = (
+    "WITH"
+    + _PREPARED
+    + """
+SELECT manufacturer, model, model_year, fuel, gearbox, mileage_band, min(price) AS min_price, avg(price) AS avg_price,
+       max(price) AS max_price, CAST(count(*) AS BIGINT) AS total_count,
+       CAST(round_even(min(price) + (max(price) - min(price)) / 3, 0) AS BIGINT) AS cat1_limit,
+       CAST(round_even(min(price) + 2 * (max(price) - min(price)) / 3, 0) AS BIGINT) AS cat2_limit
+FROM prepared GROUP BY ALL"""
+)
+
+
 REFERENCE_SQL: dict[str, str] = {
     "snapshot_scan": SNAPSHOT_SCAN,
     "pending_snapshots": PENDING_SNAPSHOTS,
@@ -343,4 +547,17 @@ REFERENCE_SQL: dict[str, str] = {
     "status_counts": STATUS_COUNTS,
     "check_duplicate_ids": CHECK_DUPLICATE_IDS,
     "segment_report": SEGMENT_REPORT,
+    "listing_price_drop": LISTING_PRICE_DROP,
+    "days_to_sale_after_cut": DAYS_TO_SALE_AFTER_CUT,
+    "dealer_inventory_report": DEALER_INVENTORY_REPORT,
+    "seller_price_cut_share": SELLER_PRICE_CUT_SHARE,
+    "relisted_vehicles": RELISTED_VEHICLES,
+    "daily_market_summary": DAILY_MARKET_SUMMARY,
+    "weekly_make_price_trend": WEEKLY_MAKE_PRICE_TREND,
+    "region_liquidity_30d": REGION_LIQUIDITY_30D,
+    "time_on_market_survival": TIME_ON_MARKET_SURVIVAL,
+    "json_attributes": JSON_ATTRIBUTES,
+    "mileage_bands": MILEAGE_BANDS,
+    "dedupe_latest": DEDUPE_LATEST,
+    "segment_price_stats": SEGMENT_PRICE_STATS,
 }
