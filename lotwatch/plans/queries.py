@@ -21,7 +21,7 @@ from lotwatch.operators import prepare as pp
 from lotwatch.operators import prices as pr
 from lotwatch.operators import quality as qc
 from lotwatch.operators import segments as sg
-from lotwatch.operators.standardize import json_attributes, title_attributes
+from lotwatch.operators import standardize as st
 from lotwatch.plans.inputs import Inputs
 from lotwatch.plans.store import LifecycleStore
 from lotwatch.sources import snapshots as sn
@@ -162,20 +162,20 @@ def late_snapshot_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ transform
 
 
-def json_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return json_attributes(Inputs(spark, data_dir).lifecycle)
+def json_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.json_attributes(Inputs(spark, data_dir).lifecycle)
 
 
 def title_engine_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    return title_attributes(Inputs(spark, data_dir).lifecycle).select("internal_id", "motor")
+    return st.title_attributes(Inputs(spark, data_dir).lifecycle).select("internal_id", "motor")
 
 
 def title_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    return title_attributes(Inputs(spark, data_dir).lifecycle).select("internal_id", "power")
+    return st.title_attributes(Inputs(spark, data_dir).lifecycle).select("internal_id", "power")
 
 
 def title_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return title_attributes(Inputs(spark, data_dir).lifecycle).select("internal_id", "equipment")
+    return st.title_attributes(Inputs(spark, data_dir).lifecycle).select("internal_id", "equipment")
 
 
 def standardize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
