@@ -50,9 +50,11 @@ life AS (
 def _json(col: str, key: str) -> str:
     """A top-level key of a strict JSON object, NULL otherwise."""
     t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    # Invalid text becomes NULL before any JSON function parses it.
+    valid = f"(CASE WHEN json_valid({t}) THEN {t} END)"
     return (
-        f"CASE WHEN json_valid({t}) AND json_type({t}) = 'OBJECT' "
-        f"THEN json_extract_string({t}, '$.{key}') END"
+        f"CASE WHEN json_type({valid}) = 'OBJECT' "
+        f"THEN json_extract_string({valid}, '$.{key}') END"
     )
 
 
@@ -378,11 +380,13 @@ FROM cuts GROUP BY id"""
 _FIRST_ROWS = """,
 first_rows AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY internal_id) AS rk FROM life) WHERE rk = 1),
 sellers AS (
-  SELECT *, CASE WHEN json_valid(regexp_replace(premise_data, '^\\s+|\\s+$', '', 'g'))
-                  AND json_type(regexp_replace(premise_data, '^\\s+|\\s+$', '', 'g')) = 'OBJECT'
-                  AND json_type(regexp_replace(premise_data, '^\\s+|\\s+$', '', 'g'), '$.id') IN ('UBIGINT', 'BIGINT')
-             THEN CAST(json_extract(regexp_replace(premise_data, '^\\s+|\\s+$', '', 'g'), '$.id') AS BIGINT) END AS premise_id
-  FROM first_rows
+  SELECT *, CASE WHEN json_type(premise_json) = 'OBJECT' AND json_type(premise_json, '$.id') IN ('UBIGINT', 'BIGINT')
+             THEN CAST(json_extract(premise_json, '$.id') AS BIGINT) END AS premise_id
+  FROM (
+    SELECT *, CASE WHEN json_valid(regexp_replace(premise_data, '^\\s+|\\s+$', '', 'g'))
+                   THEN regexp_replace(premise_data, '^\\s+|\\s+$', '', 'g') END AS premise_json
+    FROM first_rows
+  )
 )"""
 
 DEALER_INVENTORY_REPORT = (
