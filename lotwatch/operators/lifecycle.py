@@ -86,11 +86,16 @@ def assign_surrogate_keys(
     single-task global sort: rows are numbered inside bounded
     ``(date, id div width)`` buckets and shifted by the running size of the
     earlier buckets, which come from a small per-bucket count.
+
+    Exact copies of a row are first collapsed into one row with a count (a
+    partial aggregate, so a row repeated millions of times is combined on the
+    map side); copies then take consecutive keys. A hot group of copies never
+    reaches the numbering window as many rows.
     """
     start_col = start if isinstance(start, Column) else F.lit(start).cast("long")
-    bucket = F.expr(f"id div {KEY_BUCKET_WIDTH}")
-    b = df.withColumn("_key_bucket", bucket)
-    sizes = b.groupBy(date_col, "_key_bucket").agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    b = distinct.withColumn("_key_bucket", F.expr(f"id div {KEY_BUCKET_WIDTH}"))
+    sizes = b.groupBy(date_col, "_key_bucket").agg(F.sum("_copies").alias("_bucket_rows"))
     # One row per non-empty bucket; the running sum is a small single-task window.
     offsets = sizes.select(
         date_col,
@@ -101,12 +106,18 @@ def assign_surrogate_keys(
             )
         ).alias("_bucket_offset"),
     ).fillna(0, ["_bucket_offset"])
-    within = F.row_number().over(
-        Window.partitionBy(date_col, "_key_bucket").orderBy(F.col("id"), *payload_order(df))
+    before = F.sum("_copies").over(
+        Window.partitionBy(date_col, "_key_bucket")
+        .orderBy(F.col("id"), *payload_order(df))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    numbered = b.withColumn("_in_bucket", F.coalesce(before, F.lit(0))).join(offsets, [date_col, "_key_bucket"])
+    first_key = start_col + F.col("_bucket_offset") + F.col("_in_bucket") + 1
+    copies = numbered.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
+    key = (first_key + F.col("_copy")).cast("long")
+    return copies.withColumn(name, key).drop(
+        "_key_bucket", "_bucket_offset", "_in_bucket", "_bucket_rows", "_copies", "_copy"
     )
-    numbered = b.withColumn("_in_bucket", within).join(offsets, [date_col, "_key_bucket"])
-    key = (start_col + F.col("_bucket_offset") + F.col("_in_bucket")).cast("long")
-    return numbered.withColumn(name, key).drop("_key_bucket", "_bucket_offset", "_in_bucket", "_bucket_rows")
 
 
 def lifecycle_spans(obs: DataFrame) -> DataFrame:

@@ -137,14 +137,20 @@ def price_log_cleanup(log: DataFrame, settings: MarketSettings = DEFAULT_SETTING
     )
     clean = _as_event(best.select("id", "_best.old_price", "_best.new_price", "change_date"))
     # Rows not kept: invalid ones, repeats of the kept row, and losing alternatives.
+    # Exact copies are counted (a partial aggregate), never ranked one by one, so a
+    # row repeated millions of times is one group row until it is written out.
     kept = best.select("id", "change_date", F.col("_best.old_price").alias("_ko"), F.col("_best.new_price").alias("_kn"))
-    w = Window.partitionBy("id", "change_date", "old_price", "new_price").orderBy("old_price")
-    valid_ranked = valid.withColumn("_copy", F.row_number().over(w)).join(kept, ["id", "change_date"])
-    dropped_valid = valid_ranked.where(
-        (F.col("_copy") > 1) | (F.col("old_price") != F.col("_ko")) | (F.col("new_price") != F.col("_kn"))
-    ).select(
-        *HISTORY_COLUMNS,
-        F.when(F.col("_copy") > 1, F.lit("repeated_row")).otherwise(F.lit("conflicting_change")).alias("reason"),
+    copies = valid.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")).join(kept, ["id", "change_date"])
+    is_kept = (F.col("old_price") == F.col("_ko")) & (F.col("new_price") == F.col("_kn"))
+    # Copy 1 of a losing alternative is a conflicting change; every later copy is a repeat.
+    first_copy = F.when(is_kept, F.lit(2)).otherwise(F.lit(1)).cast("long")
+    dropped_valid = (
+        copies.where(~is_kept | (F.col("_copies") > 1))
+        .withColumn("_copy", F.explode(F.sequence(first_copy, F.col("_copies"))))
+        .select(
+            *HISTORY_COLUMNS,
+            F.when(F.col("_copy") > 1, F.lit("repeated_row")).otherwise(F.lit("conflicting_change")).alias("reason"),
+        )
     )
     quarantined = tagged.where(F.col("reason").isNotNull()).select(*HISTORY_COLUMNS, "reason").unionByName(
         dropped_valid

@@ -128,11 +128,20 @@ def classify_snapshot_rows(raw: DataFrame) -> DataFrame:
     )
     dated = snapshot_date_of("snapshot_name")
     keyed = F.col("id").isNotNull() & dated.isNotNull()
-    # Only keyed rows are ranked, so NULL ids never pile up in one window partition.
-    first_of_key = F.row_number().over(
-        Window.partitionBy("snapshot_name", "id").orderBy("_src_file", "_src_row")
+    # The first row of a key is found by a partial min aggregate and joined back;
+    # a key repeated on a third of all rows is then a skewed join partition that
+    # adaptive execution splits, not one window partition. Only keyed rows take
+    # part, so NULL ids never pile up under one key.
+    pos = F.struct("_src_file", "_src_row")
+    firsts = (
+        src.where(keyed)
+        .groupBy("snapshot_name", "id")
+        .agg(F.min(pos).alias("_first"))
     )
-    with_rank = src.where(keyed).withColumn("_rank", first_of_key).unionByName(
+    ranked = src.where(keyed).join(firsts, ["snapshot_name", "id"]).withColumn(
+        "_rank", F.when(pos == F.col("_first"), F.lit(1)).otherwise(F.lit(2))
+    )
+    with_rank = ranked.drop("_first").unionByName(
         src.where(~F.coalesce(keyed, F.lit(False))).withColumn("_rank", F.lit(None).cast("int"))
     )
     reason = (
