@@ -137,6 +137,39 @@ def seller_price_cut_share(lifecycle: DataFrame, events: DataFrame, premises: Da
     )
 
 
+def dealer_pricing_position(
+    prepared: DataFrame, lifecycle: DataFrame, segment_key: list[str], accuracy: int = 10000
+) -> DataFrame:
+    """Per seller: how its active asking prices sit against their segments.
+
+    A listing's *price ratio* is its asking price over the mean price of its
+    market segment (all prepared listings of the segment, sold or not). Per
+    seller with active listings: their count, median and mean ratio, and the
+    share priced above the segment mean. A median ratio above 1 marks a seller
+    who prices above the market.
+
+    The segment means are a partial aggregate joined back on the segment key,
+    so a large segment is a skewed join partition that adaptive execution can
+    split, never one window. The median is ``percentile_approx`` (a bounded
+    sketch merged across partitions, exact below ``accuracy`` listings per
+    seller), since an exact median would hold every value of one seller.
+    """
+    seg = F.struct(*[F.col(c) for c in segment_key]).alias("seg")
+    means = prepared.groupBy(seg).agg(F.avg("price").alias("_segment_mean"))
+    active = prepared.where(F.col("date_sold_valid").isNull()).select("id", seg, "price")
+    sellers = with_premise_id(first_lifecycle_rows(lifecycle)).select("id", "premise_id").where(
+        F.col("premise_id").isNotNull()
+    )
+    rows = active.join(means, "seg").join(sellers, "id").where(F.col("_segment_mean") > 0)
+    ratio = F.col("price") / F.col("_segment_mean")
+    return rows.groupBy("premise_id").agg(
+        F.count(F.lit(1)).cast("long").alias("active_listings"),
+        F.percentile_approx(ratio, 0.5, accuracy).alias("median_price_ratio"),
+        F.avg(ratio).alias("mean_price_ratio"),
+        F.avg(F.when(ratio > 1, 1.0).otherwise(0.0)).alias("share_above_segment_mean"),
+    )
+
+
 # ------------------------------------------------------------ time on market
 
 

@@ -269,6 +269,34 @@ def segment_price_drop(prepared: DataFrame, drops: DataFrame) -> DataFrame:
     return expand_seg(segs.join(agg, "seg", "left"))
 
 
+def price_cut_effect(prepared: DataFrame, history: DataFrame) -> DataFrame:
+    """Per segment: days to sale of listings cut in price against uncut ones.
+
+    Among the segment's sold listings, a listing counts as *cut* when its price
+    history holds a cut (new price below old) dated on or before its sale.
+    ``days_saved`` is the mean days on market of uncut sales minus that of cut
+    sales: positive when cut listings sold faster, NULL when either group is
+    empty. Cuts are reduced to one row per id before they meet the listings,
+    and the segment step is a partial aggregate, so neither a busy listing nor
+    a large segment is ever gathered in one task.
+    """
+    first_cut = (
+        history.where(F.col("new_price") < F.col("old_price"))
+        .groupBy("id")
+        .agg(F.min("change_date").alias("_first_cut"))
+    )
+    sold = prepared.where(_sold()).join(first_cut, "id", "left")
+    cut = F.coalesce(F.col("_first_cut") <= F.col("date_sold_valid"), F.lit(False))
+    days = F.col("days_on_market").cast("double")
+    agg = with_seg(sold).groupBy("seg").agg(
+        F.count_if(cut).alias("sold_cut"),
+        F.count_if(~cut).alias("sold_uncut"),
+        F.avg(F.when(cut, days)).alias("avg_days_cut"),
+        F.avg(F.when(~cut, days)).alias("avg_days_uncut"),
+    )
+    return expand_seg(agg).withColumn("days_saved", F.col("avg_days_uncut") - F.col("avg_days_cut"))
+
+
 def cheap_tier_metrics(tiered: DataFrame) -> DataFrame:
     t1 = F.col("price_tier") == 1
     agg = with_seg(tiered).groupBy("seg").agg(

@@ -107,3 +107,52 @@ def segment_report_history(
     drops = history_by_day(h, first_day, last_day).join(p.where(sold).select("id", DAY), ["id", DAY], "left_semi")
     metrics = sg.segment_metrics(p, drops, None, settings, by=[DAY])
     return sg.finish_report(metrics, None, settings).select(DAY, *[c for c in sg.REPORT_COLUMNS if c != DAY])
+
+
+
+def report_changes(
+    history: DataFrame, threshold_pct: float = 5.0, settings: MarketSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Day-over-day changes of a report history, one row per changed segment.
+
+    ``history`` holds one report row per report day and segment
+    (:func:`segment_report_history`). Each report day is compared with the
+    report day before it: a segment is ``new`` when the earlier report lacked
+    it, ``vanished`` when the earlier report had it and this one does not, and
+    ``moved`` when both recommend a price and it changed by more than
+    ``threshold_pct`` percent of the earlier one. The first report day has
+    nothing to compare with and yields no rows.
+
+    The comparison is one full outer join of the history with itself shifted
+    by one report day, keyed by segment and day, so a segment only ever meets
+    its own earlier row.
+    """
+    key = list(settings.segment_key)
+    seg = F.struct(*[F.col(c) for c in key]).alias("seg")
+    # One row per report day: a proven-small calendar, so it is broadcast.
+    days = history.select(DAY).distinct()
+    pairs = days.select(
+        F.col(DAY).alias("previous_date"), F.lead(DAY).over(Window.orderBy(DAY)).alias("report_date")
+    ).where(F.col("report_date").isNotNull())
+    cur = history.select(seg, F.col(DAY).alias("report_date"), F.col("recommended_price").alias("_now"), F.lit(True).alias("_in_cur"))
+    cur = cur.join(F.broadcast(pairs), "report_date")
+    prev = history.select(seg, F.col(DAY).alias("previous_date"), F.col("recommended_price").alias("_before"), F.lit(True).alias("_in_prev"))
+    prev = prev.join(F.broadcast(pairs), "previous_date")
+    j = cur.join(prev, ["seg", "report_date", "previous_date"], "full")
+    pct = (F.col("_now") - F.col("_before")) / F.col("_before") * 100
+    moved = F.col("_now").isNotNull() & F.col("_before").isNotNull() & (F.col("_before") != 0) & (F.abs(pct) > F.lit(threshold_pct))
+    change = (
+        F.when(F.col("_in_prev").isNull(), F.lit("new"))
+        .when(F.col("_in_cur").isNull(), F.lit("vanished"))
+        .when(moved, F.lit("moved"))
+    )
+    out = j.withColumn("change", change).where(F.col("change").isNotNull())
+    return out.select(
+        "report_date",
+        "previous_date",
+        *[F.col(f"seg.{c}").alias(c) for c in key],
+        "change",
+        F.col("_before").alias("previous_recommended_price"),
+        F.col("_now").alias("recommended_price"),
+        F.when(F.col("_before") != 0, pct).alias("change_pct"),
+    )

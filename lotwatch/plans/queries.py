@@ -577,6 +577,18 @@ def near_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.near_duplicate_listings(inp.lifecycle, inp.obs)
 
 
+def dealer_pricing_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: its active asking prices relative to their segments' mean prices."""
+    inp = Inputs(spark, data_dir)
+    return mk.dealer_pricing_position(inp.prepared(), inp.lifecycle, list(inp.settings.segment_key))
+
+
+def price_cut_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment: days to sale of sales cut in price against uncut sales."""
+    inp = Inputs(spark, data_dir)
+    return sg.price_cut_effect(inp.prepared(), _history(inp))
+
+
 def manufacturer_of(col: str = "manufacturer_data"):
     return json_text_field(col, "name")
 
@@ -664,6 +676,14 @@ def segment_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_job(inp.listings, inp.obs, _history(inp), last.replace(day=1), last, inp.settings)
 
 
+def segment_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day changes of the published report over the newest snapshot's month."""
+    from lotwatch.plans.history import report_changes
+
+    inp = Inputs(spark, data_dir)
+    return report_changes(segment_report_history(spark, data_dir), settings=inp.settings)
+
+
 # ------------------------------------------------------------ models
 
 

@@ -537,6 +537,54 @@ FROM prepared GROUP BY ALL"""
 )
 
 
+# Sold listings cut in price (a cut dated on or before the sale) against uncut ones.
+PRICE_CUT_EFFECT = (
+    "WITH"
+    + _PREPARED
+    + _EVENTS
+    + _HISTORY
+    + """,
+first_cut AS (SELECT id, min(change_date) AS fc FROM history WHERE new_price < old_price GROUP BY id),
+sold AS (
+  SELECT p.*, coalesce(f.fc <= p.date_sold_valid, false) AS cut
+  FROM prepared p LEFT JOIN first_cut f ON f.id = p.id
+  WHERE p.date_sold_valid IS NOT NULL
+)
+SELECT manufacturer, model, model_year, fuel, gearbox, mileage_band,
+       CAST(count(*) FILTER (WHERE cut) AS BIGINT) AS sold_cut,
+       CAST(count(*) FILTER (WHERE NOT cut) AS BIGINT) AS sold_uncut,
+       avg(days_on_market) FILTER (WHERE cut) AS avg_days_cut,
+       avg(days_on_market) FILTER (WHERE NOT cut) AS avg_days_uncut,
+       avg(days_on_market) FILTER (WHERE NOT cut) - avg(days_on_market) FILTER (WHERE cut) AS days_saved
+FROM sold GROUP BY ALL"""
+)
+
+# Active asking prices over their segment's mean price, per seller (lower median).
+DEALER_PRICING_POSITION = (
+    "WITH"
+    + _PREPARED
+    + _FIRST_ROWS
+    + """,
+means AS (
+  SELECT manufacturer, model, model_year, fuel, gearbox, mileage_band, avg(price) AS segment_mean
+  FROM prepared GROUP BY ALL
+),
+ratios AS (
+  SELECT s.premise_id, p.price / m.segment_mean AS ratio
+  FROM prepared p
+  JOIN means m
+    ON p.manufacturer IS NOT DISTINCT FROM m.manufacturer AND p.model IS NOT DISTINCT FROM m.model
+   AND p.model_year IS NOT DISTINCT FROM m.model_year AND p.fuel IS NOT DISTINCT FROM m.fuel
+   AND p.gearbox IS NOT DISTINCT FROM m.gearbox AND p.mileage_band IS NOT DISTINCT FROM m.mileage_band
+  JOIN sellers s ON s.id = p.id
+  WHERE p.date_sold_valid IS NULL AND s.premise_id IS NOT NULL AND m.segment_mean > 0
+)
+SELECT premise_id, CAST(count(*) AS BIGINT) AS active_listings, quantile_disc(ratio, 0.5) AS median_price_ratio,
+       avg(ratio) AS mean_price_ratio, avg(CASE WHEN ratio > 1 THEN 1.0 ELSE 0.0 END) AS share_above_segment_mean
+FROM ratios GROUP BY premise_id"""
+)
+
+
 REFERENCE_SQL: dict[str, str] = {
     "snapshot_scan": SNAPSHOT_SCAN,
     "pending_snapshots": PENDING_SNAPSHOTS,
@@ -564,4 +612,6 @@ REFERENCE_SQL: dict[str, str] = {
     "mileage_bands": MILEAGE_BANDS,
     "dedupe_latest": DEDUPE_LATEST,
     "segment_price_stats": SEGMENT_PRICE_STATS,
+    "price_cut_effect": PRICE_CUT_EFFECT,
+    "dealer_pricing_position": DEALER_PRICING_POSITION,
 }

@@ -22,14 +22,21 @@ _MARKER_DIR = "_committed"
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
-    Reads the session's checkpoint folder (``spark.checkpoint.dir``). Only when
-    none is set, as in a local test session, is a fresh local one created.
+    Reads the session's checkpoint folder (``spark.checkpoint.dir``). Only a
+    local session without one gets a fresh local folder; on a cluster a
+    machine-local folder would not survive a lost executor, so the setting is
+    required there.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir")
         if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "set spark.checkpoint.dir to a shared folder (HDFS or object store) "
+                    "for checkpoints and maintained tables"
+                )
             root = tempfile.mkdtemp(prefix="lotwatch-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
