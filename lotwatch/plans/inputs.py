@@ -22,6 +22,7 @@ from lotwatch.operators.standardize import standardize_listings
 from lotwatch.settings import DEFAULT_SETTINGS, MarketSettings, as_of_date
 from lotwatch.sources import tables as tb
 from lotwatch.sources.snapshots import observations
+from lotwatch.sources.storage import work_root
 
 
 @dataclass
@@ -58,7 +59,15 @@ class Inputs:
 
     @cached_property
     def lifecycle(self) -> DataFrame:
-        return lc.lifecycle_backfill(self.obs)
+        """The backfilled lifecycle, materialized once in the shared checkpoint folder.
+
+        Jobs read it in several branches with different columns, and Spark
+        cannot share a scan between differently pruned branches; without the
+        checkpoint each branch would rescan and refold every snapshot. The
+        lifecycle holds one row per listing, far fewer than the snapshots.
+        """
+        work_root(self.spark)
+        return lc.lifecycle_backfill(self.obs).checkpoint()
 
     @cached_property
     def listings(self) -> DataFrame:
@@ -66,7 +75,9 @@ class Inputs:
 
     @cached_property
     def events(self) -> DataFrame:
-        return pr.price_history_all_pairs(self.obs, self.settings)
+        """Price events of the whole span, materialized once like the lifecycle."""
+        work_root(self.spark)
+        return pr.price_history_all_pairs(self.obs, self.settings).checkpoint()
 
     def prepared(self, run_date: dt.date | None = None) -> DataFrame:
         return pp.prepared_rows(self.listings, run_date or self.run_date, self.settings)

@@ -681,7 +681,10 @@ def segment_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     from lotwatch.plans.history import report_changes
 
     inp = Inputs(spark, data_dir)
-    return report_changes(segment_report_history(spark, data_dir), settings=inp.settings)
+    # The comparison reads the history three times; it is built once.
+    work_root(spark)
+    history = segment_report_history(spark, data_dir).checkpoint()
+    return report_changes(history, settings=inp.settings)
 
 
 # ------------------------------------------------------------ models
@@ -708,4 +711,4 @@ def sale_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     inp = Inputs(spark, data_dir)
     work_root(spark)
-    return model(inp.listings.checkpoint(), inp.events.checkpoint(), inp.newest_date).estimates
+    return model(inp.listings.checkpoint(), inp.events, inp.newest_date).estimates
