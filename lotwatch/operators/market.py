@@ -177,8 +177,9 @@ def time_on_market_survival(lifecycle: DataFrame, newest_date: Column) -> DataFr
     """Kaplan-Meier share of listings still unsold after each event duration.
 
     Sold ids are events at ``date_sold - date_added``; active ids are censored
-    at ``newest + 1 - date_added``. Per manufacturer the distinct durations
-    are bounded by the span in days, so the per-group window is small.
+    at ``newest + 1 - date_added``. Rows are first reduced to one cell per
+    manufacturer and duration (bounded by the span in days); the survival
+    curve is then two running sums over those cells.
     """
     first = first_lifecycle_rows(lifecycle).withColumn("manufacturer", json_text_field("manufacturer_data", "name"))
     sold = F.col("date_sold").isNotNull()
@@ -190,10 +191,13 @@ def time_on_market_survival(lifecycle: DataFrame, newest_date: Column) -> DataFr
     )
     w_risk = Window.partitionBy("manufacturer").orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
     with_risk = cells.withColumn("at_risk", F.sum("_n").over(w_risk)).where(F.col("sold") > 0)
-    factor = 1 - F.col("sold") / F.col("at_risk")
+    factor = (1 - F.col("sold") / F.col("at_risk")).cast("double")
     w_up = Window.partitionBy("manufacturer").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
-    factors = F.collect_list(factor.cast("double")).over(w_up)
-    survival = F.aggregate(factors, F.lit(1.0).cast("double"), lambda acc, x: acc * x)
+    # The running product of factors is exp of a running sum of logs; a zero
+    # factor (everyone at risk sold) makes every later survival exactly 0.
+    zero_seen = F.max((factor == 0).cast("int")).over(w_up)
+    log_sum = F.sum(F.when(factor > 0, F.log(factor)).otherwise(F.lit(0.0))).over(w_up)
+    survival = F.when(zero_seen == 1, F.lit(0.0)).otherwise(F.exp(log_sum))
     return with_risk.select(
         "manufacturer",
         "days",
