@@ -207,6 +207,37 @@ def time_on_market_survival(lifecycle: DataFrame, newest_date: Column) -> DataFr
     )
 
 
+# ------------------------------------------------------------ depreciation
+
+
+def model_year_depreciation(prepared: DataFrame) -> DataFrame:
+    """Per make, model and model year: mean asking price and the loss per year of age.
+
+    ``depreciation_pct`` compares a model year with the year one newer of the
+    same make and model: the share of the newer year's mean price that one
+    more year of age costs. It is NULL when the newer year has no listings.
+    Listings are first reduced to one cell per make, model and year, so the
+    window runs over at most one row per model year.
+    """
+    cells = prepared.groupBy("manufacturer", "model", "model_year").agg(
+        F.count(F.lit(1)).cast("long").alias("listings"),
+        F.avg(F.col("price").cast("double")).alias("mean_price"),
+    )
+    w = Window.partitionBy("manufacturer", "model").orderBy("model_year")
+    newer_year = F.lead("model_year").over(w)
+    newer_mean = F.lead("mean_price").over(w)
+    out = cells.withColumn(
+        "newer_year_mean_price", F.when(newer_year == F.col("model_year") + 1, newer_mean)
+    )
+    return out.withColumn(
+        "depreciation_pct",
+        F.when(
+            F.col("newer_year_mean_price") != 0,
+            (F.col("newer_year_mean_price") - F.col("mean_price")) / F.col("newer_year_mean_price") * 100,
+        ),
+    )
+
+
 # ------------------------------------------------------------ relisting
 
 

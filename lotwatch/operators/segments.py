@@ -297,6 +297,33 @@ def price_cut_effect(prepared: DataFrame, history: DataFrame) -> DataFrame:
     return expand_seg(agg).withColumn("days_saved", F.col("avg_days_uncut") - F.col("avg_days_cut"))
 
 
+# Days-on-sale bands of active stock, by inclusive upper bound in days; older is "over_90d".
+STOCK_AGE_BANDS: tuple[tuple[int, str], ...] = ((7, "to_7d"), (30, "8_30d"), (90, "31_90d"))
+
+
+def stock_age_profile(prepared: DataFrame) -> DataFrame:
+    """Per segment: active listings by how long they have been for sale.
+
+    Counts per band of ``days_on_sale_now`` (see :data:`STOCK_AGE_BANDS`),
+    the mean days on sale, and ``stale_share``, the share of active listings
+    on sale for more than 90 days. One partial aggregate per segment.
+    """
+    age = F.col("days_on_sale_now")
+    bands = []
+    lower = None
+    for upper, name in STOCK_AGE_BANDS:
+        cond = age <= upper if lower is None else (age > lower) & (age <= upper)
+        bands.append(F.count_if(cond).cast("long").alias(f"age_{name}"))
+        lower = upper
+    agg = with_seg(prepared.where(~_sold())).groupBy("seg").agg(
+        F.count(F.lit(1)).cast("long").alias("active"),
+        *bands,
+        F.count_if(age > lower).cast("long").alias("age_over_90d"),
+        F.avg(age.cast("double")).alias("avg_days_on_sale"),
+    )
+    return expand_seg(agg).withColumn("stale_share", F.col("age_over_90d") / F.col("active"))
+
+
 def cheap_tier_metrics(tiered: DataFrame) -> DataFrame:
     t1 = F.col("price_tier") == 1
     agg = with_seg(tiered).groupBy("seg").agg(

@@ -583,6 +583,16 @@ def dealer_pricing_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.dealer_pricing_position(inp.prepared(), inp.lifecycle, list(inp.settings.segment_key))
 
 
+def stock_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment: active stock by days on sale, and the share unsold over 90 days."""
+    return sg.stock_age_profile(Inputs(spark, data_dir).prepared())
+
+
+def model_year_depreciation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per make and model: mean price by model year and the loss per year of age."""
+    return mk.model_year_depreciation(Inputs(spark, data_dir).prepared())
+
+
 def price_cut_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment: days to sale of sales cut in price against uncut sales."""
     inp = Inputs(spark, data_dir)

@@ -585,6 +585,39 @@ FROM ratios GROUP BY premise_id"""
 )
 
 
+# Active stock per segment by days on sale so far.
+STOCK_AGE_PROFILE = (
+    "WITH"
+    + _PREPARED
+    + """
+SELECT manufacturer, model, model_year, fuel, gearbox, mileage_band,
+       CAST(count(*) AS BIGINT) AS active,
+       CAST(count(*) FILTER (WHERE days_on_sale_now <= 7) AS BIGINT) AS age_to_7d,
+       CAST(count(*) FILTER (WHERE days_on_sale_now > 7 AND days_on_sale_now <= 30) AS BIGINT) AS age_8_30d,
+       CAST(count(*) FILTER (WHERE days_on_sale_now > 30 AND days_on_sale_now <= 90) AS BIGINT) AS age_31_90d,
+       CAST(count(*) FILTER (WHERE days_on_sale_now > 90) AS BIGINT) AS age_over_90d,
+       avg(days_on_sale_now) AS avg_days_on_sale,
+       count(*) FILTER (WHERE days_on_sale_now > 90) / count(*) AS stale_share
+FROM prepared WHERE date_sold_valid IS NULL GROUP BY ALL"""
+)
+
+# Mean price per make, model and year against the year one newer.
+MODEL_YEAR_DEPRECIATION = (
+    "WITH"
+    + _PREPARED
+    + """,
+cells AS (
+  SELECT manufacturer, model, model_year, CAST(count(*) AS BIGINT) AS listings, avg(price) AS mean_price
+  FROM prepared GROUP BY ALL
+)
+SELECT c.*, n.mean_price AS newer_year_mean_price,
+       CASE WHEN n.mean_price <> 0 THEN (n.mean_price - c.mean_price) / n.mean_price * 100 END AS depreciation_pct
+FROM cells c LEFT JOIN cells n
+  ON n.manufacturer IS NOT DISTINCT FROM c.manufacturer AND n.model IS NOT DISTINCT FROM c.model
+ AND n.model_year = c.model_year + 1"""
+)
+
+
 REFERENCE_SQL: dict[str, str] = {
     "snapshot_scan": SNAPSHOT_SCAN,
     "pending_snapshots": PENDING_SNAPSHOTS,
@@ -614,4 +647,6 @@ REFERENCE_SQL: dict[str, str] = {
     "segment_price_stats": SEGMENT_PRICE_STATS,
     "price_cut_effect": PRICE_CUT_EFFECT,
     "dealer_pricing_position": DEALER_PRICING_POSITION,
+    "stock_age_profile": STOCK_AGE_PROFILE,
+    "model_year_depreciation": MODEL_YEAR_DEPRECIATION,
 }
