@@ -56,12 +56,19 @@ class StreamingPriceEvents:
             following = {r["snapshot_date"]: r["next_date"] for r in cal}
             affected = set(dates) | {following[d] for d in dates if following.get(d) is not None}
             stored = self.spark.read.parquet(self.daily_path)
-            prev_of = self.spark.createDataFrame(
-                [(r["snapshot_date"], r["prev_date"]) for r in cal if r["snapshot_date"] in affected],
-                "snapshot_date date, prev_date date",
+            pairs = [(r["snapshot_date"], r["prev_date"]) for r in cal if r["snapshot_date"] in affected]
+            prev_of = self.spark.createDataFrame(pairs, "snapshot_date date, prev_date date")
+            # Only the stored days this batch compares are read (partition filters),
+            # so a batch costs the same on the first day of the stream and the last.
+            needed_prev = sorted({p for _, p in pairs if p is not None})
+            cur = (
+                stored.where(F.col("snapshot_date").isin(sorted(affected)))
+                .join(F.broadcast(prev_of), "snapshot_date")
+                .where(F.col("prev_date").isNotNull())
+            )
+            prev = stored.where(F.col("snapshot_date").isin(needed_prev)).select(
+                "id", F.col("snapshot_date").alias("prev_date"), F.col("price").alias("old_price")
             )
-            cur = stored.join(F.broadcast(prev_of), "snapshot_date").where(F.col("prev_date").isNotNull())
-            prev = stored.select("id", F.col("snapshot_date").alias("prev_date"), F.col("price").alias("old_price"))
             j = cur.join(prev, ["id", "prev_date"]).where(
                 (F.col("price") != F.col("old_price"))
                 & (F.abs(F.col("price") - F.col("old_price")) >= self.settings.min_price_change)
