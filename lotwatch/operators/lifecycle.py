@@ -26,9 +26,9 @@ from pyspark.sql import Window
 from lotwatch.functions.coerce import bool_text
 from lotwatch.settings import PAYLOAD_COLUMNS
 
-# Ids per surrogate-key bucket: a bucket is (date_added, id div width), which
-# keeps buckets ordered like (date_added, id) and bounded in size.
-KEY_BUCKET_WIDTH = 1 << 16
+# Copies of one row per chunk when surrogate keys are assigned: a row repeated
+# more often is cut into chunks that range partitioning can place apart.
+COPY_CHUNK_ROWS = 1 << 20
 
 
 def daily_summary(obs: DataFrame) -> DataFrame:
@@ -83,40 +83,46 @@ def assign_surrogate_keys(
     """Dense keys ``start + 1 ..`` in the order of (date, id, payload).
 
     Equals ``row_number() OVER (ORDER BY date, id, payload)`` without a
-    single-task global sort: rows are numbered inside bounded
-    ``(date, id div width)`` buckets and shifted by the running size of the
-    earlier buckets, which come from a small per-bucket count.
-
-    Exact copies of a row are first collapsed into one row with a count (a
-    partial aggregate, so a row repeated millions of times is combined on the
-    map side); copies then take consecutive keys. A hot group of copies never
-    reaches the numbering window as many rows.
+    single-task sort, and without any group, however hot, in one task:
+
+    * exact copies are collapsed into one row with a count by a partial
+      aggregate, and a very large copy count is cut into chunks;
+    * the rows are range partitioned on the full order (Spark samples the
+      boundaries, so one listing with many rows spans several partitions) and
+      sorted within each partition;
+    * chunks are expanded back to rows inside their partition, where
+      ``monotonically_increasing_id`` gives each row its position;
+    * each partition is shifted by the running size of the partitions before
+      it, from a table with one row per partition.
+
+    The range exchange has an explicit partition count, so adaptive execution
+    keeps it as planned and the partition ids the counts and keys use agree.
     """
     start_col = start if isinstance(start, Column) else F.lit(start).cast("long")
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(date_col).asc_nulls_last(), F.col("id").asc_nulls_last(), *payload_order(df), F.col("_chunk")]
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    b = distinct.withColumn("_key_bucket", F.expr(f"id div {KEY_BUCKET_WIDTH}"))
-    sizes = b.groupBy(date_col, "_key_bucket").agg(F.sum("_copies").alias("_bucket_rows"))
-    # One row per non-empty bucket; the running sum is a small single-task window.
+    last_chunk = F.floor((F.col("_copies") - 1) / COPY_CHUNK_ROWS).cast("long")
+    chunks = distinct.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+    chunk_rows = F.least(F.lit(COPY_CHUNK_ROWS).cast("long"), F.col("_copies") - F.col("_chunk") * COPY_CHUNK_ROWS)
+    ranged = chunks.withColumn("_chunk_rows", chunk_rows).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    rows = ranged.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_chunk_rows"))))
+    positioned = rows.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    )
+    sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_part_rows"))
+    # One row per range partition: bounded by the partition count, so broadcast.
     offsets = sizes.select(
-        date_col,
-        "_key_bucket",
-        (
-            F.sum("_bucket_rows").over(
-                Window.orderBy(date_col, "_key_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            )
-        ).alias("_bucket_offset"),
-    ).fillna(0, ["_bucket_offset"])
-    before = F.sum("_copies").over(
-        Window.partitionBy(date_col, "_key_bucket")
-        .orderBy(F.col("id"), *payload_order(df))
-        .rowsBetween(Window.unboundedPreceding, -1)
+        "_part",
+        F.coalesce(
+            F.sum("_part_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_part_offset"),
     )
-    numbered = b.withColumn("_in_bucket", F.coalesce(before, F.lit(0))).join(offsets, [date_col, "_key_bucket"])
-    first_key = start_col + F.col("_bucket_offset") + F.col("_in_bucket") + 1
-    copies = numbered.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
-    key = (first_key + F.col("_copy")).cast("long")
-    return copies.withColumn(name, key).drop(
-        "_key_bucket", "_bucket_offset", "_in_bucket", "_bucket_rows", "_copies", "_copy"
+    keyed = positioned.join(F.broadcast(offsets), "_part")
+    key = (start_col + F.col("_part_offset") + F.col("_pos") + 1).cast("long")
+    return keyed.withColumn(name, key).drop(
+        "_copies", "_chunk", "_chunk_rows", "_copy", "_part", "_pos", "_part_offset"
     )
 
 

@@ -94,3 +94,23 @@ def test_quarantine_keeps_first_row_of_a_repeated_id(spark, tmp_path):
     expected.update({(f"copy {i}", "repeated_id"): 1 for i in range(1, 200)})
     expected.update({("undated", "undated_snapshot"): 1, ("next day", None): 1})
     assert got == expected
+
+
+def test_surrogate_keys_split_hot_ids_and_chunked_copies(spark, monkeypatch):
+    monkeypatch.setattr(lc, "COPY_CHUNK_ROWS", 7)
+    day = D(2024, 3, 1)
+    # One id with many distinct rows, one row with 40 copies (six chunks), and other ids around them.
+    rows = [(5, f"variant {i:03d}", i, day) for i in range(300)]
+    rows += [(5, "copied", 1, day)] * 40 + [(4, None, None, day), (6, "z", 2, day), (5, None, 7, D(2024, 2, 1))]
+    df = spark.createDataFrame(rows, "id bigint, name string, price bigint, date_added date")
+    got = Counter(
+        (r["internal_id"], r["id"], r["name"], r["price"], r["date_added"])
+        for r in lc.assign_surrogate_keys(df.repartition(8)).collect()
+    )
+
+    def order(r):
+        lid, name, price, d = r
+        return (d, lid, name is None, name or "", price is None, price or 0)
+
+    expected = Counter((i, *r) for i, r in enumerate(sorted(rows, key=order), start=1))
+    assert got == expected
