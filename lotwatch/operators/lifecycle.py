@@ -25,6 +25,7 @@ from pyspark.sql import Window
 
 from lotwatch.functions.coerce import bool_text
 from lotwatch.settings import PAYLOAD_COLUMNS
+from lotwatch.sources.storage import work_root
 
 # Copies of one row per chunk when surrogate keys are assigned: a row repeated
 # more often is cut into chunks that range partitioning can place apart.
@@ -95,8 +96,8 @@ def assign_surrogate_keys(
     * each partition is shifted by the running size of the partitions before
       it, from a table with one row per partition.
 
-    The range exchange has an explicit partition count, so adaptive execution
-    keeps it as planned and the partition ids the counts and keys use agree.
+    The positioned rows are checkpointed to the shared folder: the partition
+    sizes and the keys then read one fixed copy, and the input plan runs once.
     """
     start_col = start if isinstance(start, Column) else F.lit(start).cast("long")
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -110,6 +111,10 @@ def assign_surrogate_keys(
     positioned = rows.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )
+    # The partition sizes and the keys both read these positions; a reliable
+    # checkpoint computes them once and fixes them, even if executors are lost.
+    work_root(df.sparkSession)
+    positioned = positioned.checkpoint()
     sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_part_rows"))
     # One row per range partition: bounded by the partition count, so broadcast.
     offsets = sizes.select(

@@ -59,15 +59,15 @@ class Inputs:
 
     @cached_property
     def lifecycle(self) -> DataFrame:
-        """The backfilled lifecycle, materialized once in the shared checkpoint folder.
+        """The backfilled lifecycle, folded once per job.
 
         Jobs read it in several branches with different columns, and Spark
-        cannot share a scan between differently pruned branches; without the
-        checkpoint each branch would rescan and refold every snapshot. The
-        lifecycle holds one row per listing, far fewer than the snapshots.
+        cannot share a scan between differently pruned branches. The fold
+        ends in a checkpoint in the shared folder (see
+        :func:`~lotwatch.operators.lifecycle.assign_surrogate_keys`), so every
+        branch reads that copy and none rescans the snapshots.
         """
-        work_root(self.spark)
-        return lc.lifecycle_backfill(self.obs).checkpoint()
+        return lc.lifecycle_backfill(self.obs)
 
     @cached_property
     def listings(self) -> DataFrame:
