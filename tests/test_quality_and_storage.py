@@ -3,6 +3,8 @@ a report that fails validation is never published; plans stay JVM-side."""
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from lotwatch.operators import quality as qc
@@ -99,3 +101,15 @@ def test_report_plan_has_no_python_and_few_exchanges(spark, sf001):
     assert "PushedFilters" in df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
+
+
+@pytest.mark.parametrize("job", ["segment_report", "dealer_pricing_position", "price_cut_effect"])
+def test_report_plans_read_the_folded_lifecycle_not_the_snapshots(spark, sf001, job):
+    """Branches read the lifecycle and event checkpoints; none refolds the snapshots."""
+    from lotwatch.plans import queries
+
+    df = getattr(queries, job)(spark, sf001)
+    formatted = df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    assert "listing_snapshots" not in formatted
