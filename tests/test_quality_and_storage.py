@@ -4,7 +4,6 @@ a report that fails validation is never published; plans stay JVM-side."""
 import datetime as dt
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from lotwatch.operators import quality as qc
