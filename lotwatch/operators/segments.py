@@ -297,6 +297,30 @@ def price_cut_effect(prepared: DataFrame, history: DataFrame) -> DataFrame:
     return expand_seg(agg).withColumn("days_saved", F.col("avg_days_uncut") - F.col("avg_days_cut"))
 
 
+def region_price_index(prepared: DataFrame) -> DataFrame:
+    """Per region and segment: mean asking price against the segment's national mean.
+
+    ``price_index`` is the regional mean price as a percentage of the national
+    mean of the same segment (all prepared listings, sold or not); below 100
+    the same car is cheaper in that region. Both means are partial aggregates,
+    joined on the segment key.
+    """
+    national = with_seg(prepared).groupBy("seg").agg(F.avg("price").alias("national_mean_price"))
+    regional = with_seg(prepared).groupBy("locality", "seg").agg(
+        F.count(F.lit(1)).cast("long").alias("listings"),
+        F.avg("price").alias("regional_mean_price"),
+    )
+    j = regional.join(national, "seg").where(F.col("national_mean_price") > 0)
+    return j.select(
+        "locality",
+        *[F.col(f"seg.{c}").alias(c) for c in SEG],
+        "listings",
+        "regional_mean_price",
+        "national_mean_price",
+        (F.col("regional_mean_price") / F.col("national_mean_price") * 100).alias("price_index"),
+    )
+
+
 # Days-on-sale bands of active stock, by inclusive upper bound in days; older is "over_90d".
 STOCK_AGE_BANDS: tuple[tuple[int, str], ...] = ((7, "to_7d"), (30, "8_30d"), (90, "31_90d"))
 

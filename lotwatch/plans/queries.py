@@ -583,6 +583,11 @@ def dealer_pricing_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.dealer_pricing_position(inp.prepared(), inp.lifecycle, list(inp.settings.segment_key))
 
 
+def region_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and segment: mean asking price as a percentage of the national segment mean."""
+    return sg.region_price_index(Inputs(spark, data_dir).prepared())
+
+
 def stock_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment: active stock by days on sale, and the share unsold over 90 days."""
     return sg.stock_age_profile(Inputs(spark, data_dir).prepared())

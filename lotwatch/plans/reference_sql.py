@@ -618,6 +618,31 @@ FROM cells c LEFT JOIN cells n
 )
 
 
+# Regional mean price per segment as a percentage of the segment's national mean.
+REGION_PRICE_INDEX = (
+    "WITH"
+    + _PREPARED
+    + """,
+national AS (
+  SELECT manufacturer, model, model_year, fuel, gearbox, mileage_band, avg(price) AS national_mean
+  FROM prepared GROUP BY ALL
+),
+regional AS (
+  SELECT locality, manufacturer, model, model_year, fuel, gearbox, mileage_band,
+         CAST(count(*) AS BIGINT) AS listings, avg(price) AS regional_mean
+  FROM prepared GROUP BY ALL
+)
+SELECT r.locality, r.manufacturer, r.model, r.model_year, r.fuel, r.gearbox, r.mileage_band, r.listings,
+       r.regional_mean AS regional_mean_price, n.national_mean AS national_mean_price,
+       r.regional_mean / n.national_mean * 100 AS price_index
+FROM regional r JOIN national n
+  ON r.manufacturer IS NOT DISTINCT FROM n.manufacturer AND r.model IS NOT DISTINCT FROM n.model
+ AND r.model_year IS NOT DISTINCT FROM n.model_year AND r.fuel IS NOT DISTINCT FROM n.fuel
+ AND r.gearbox IS NOT DISTINCT FROM n.gearbox AND r.mileage_band IS NOT DISTINCT FROM n.mileage_band
+WHERE n.national_mean > 0"""
+)
+
+
 REFERENCE_SQL: dict[str, str] = {
     "snapshot_scan": SNAPSHOT_SCAN,
     "pending_snapshots": PENDING_SNAPSHOTS,
@@ -649,4 +674,5 @@ REFERENCE_SQL: dict[str, str] = {
     "dealer_pricing_position": DEALER_PRICING_POSITION,
     "stock_age_profile": STOCK_AGE_PROFILE,
     "model_year_depreciation": MODEL_YEAR_DEPRECIATION,
+    "region_price_index": REGION_PRICE_INDEX,
 }
