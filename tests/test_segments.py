@@ -156,3 +156,21 @@ def test_prepare_boundaries(spark):
     df = spark.createDataFrame(rows, "id long, internal_id long, price double, mileage double, manuf_date string, date_added date, date_sold date")
     out = {r["id"]: (r["internal_id"], r["mileage_band"]) for r in pp.prepared_rows(df, D(2024, 2, 1)).collect()}
     assert out == {1: (1, "to_10k"), 2: (2, "to_10k"), 7: (8, "10k_50k")}
+
+
+def test_region_price_index(spark):
+    # Two regions share segment A; segment B has a NULL fuel and one row with no region.
+    cols = "locality string, price double, manufacturer string, model string, model_year int, " \
+           "fuel string, gearbox string, mileage_band string"
+    a = ("Make", "M1", 2020, "Nafta", "Manuální", "50k_100k")
+    b = ("Make", "M2", 2019, None, "Automat", "unknown")
+    rows = [("R1", 100.0, *a), ("R1", 200.0, *a), ("R2", 300.0, *a), ("R2", 50.0, *b), (None, 150.0, *b)]
+    got = {(r["locality"], r["model"]): (r["listings"], r["regional_mean_price"], r["national_mean_price"],
+                                         round(r["price_index"], 6))
+           for r in sg.region_price_index(spark.createDataFrame(rows, cols)).collect()}
+    assert got == {
+        ("R1", "M1"): (2, 150.0, 200.0, 75.0),
+        ("R2", "M1"): (1, 300.0, 200.0, 150.0),
+        ("R2", "M2"): (1, 50.0, 100.0, 50.0),
+        (None, "M2"): (1, 150.0, 100.0, 150.0),
+    }
