@@ -227,6 +227,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
 
 
+def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Documents without those that a near-duplicate of smaller doc_id stands for.
+
+    Rows without a doc_id stay.
+    """
+    groups = near_duplicate_groups(docs, width, percent)
+    spare = materialize(groups.where("doc_id <> component_id").select("doc_id").distinct(), "spare_copies")
+    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to nine tenths."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=3, percent=90)
