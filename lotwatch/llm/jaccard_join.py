@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwatch.llm.components import connected_components
+from lotwatch.llm.prefilter import may_match
 from lotwatch.llm.staging import materialize
 from lotwatch.llm.words import mix, shingle_sets, text_chunks
 from lotwatch.sources.tables import read_table
@@ -213,7 +214,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
     members = materialize(members.join(tiles, "root").drop("band"), "tile_members")
     links = (
-        docs.select("doc_id", "text").join(members, "doc_id")
+        may_match(docs.select("doc_id", "text"), members, "doc_id").join(members, "doc_id")
         .mapInArrow(_tile_rows(width, percent), "root long, b1 long, s1 long, b2 long, s2 long, set_id long, shingles binary")
         .repartition("root", "b1", "s1", "b2", "s2")
         .sortWithinPartitions("root", "b1", "s1", "b2", "s2")
