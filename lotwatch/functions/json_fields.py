@@ -35,11 +35,21 @@ def looks_like_object(col: Column) -> Column:
     return t.startswith("{") & t.endswith("}")
 
 
+def _only_value(text: Column, kind: T.DataType) -> Column:
+    """The single JSON value that a text holds; NULL with anything after it.
+
+    Spark's parser stops at the end of a value. As an element of an array, the
+    value must be followed by the closing bracket.
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind), STRICT_JSON_OPTIONS)
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
 def json_object(col: Column | str, keys: dict[str, T.DataType]) -> Column:
     """Parse ``col`` as a strict JSON object holding ``keys``; NULL otherwise."""
     c = F.col(col) if isinstance(col, str) else col
     schema = T.StructType([T.StructField(k, t) for k, t in keys.items()])
-    parsed = F.from_json(_trimmed(c), schema, STRICT_JSON_OPTIONS)
+    parsed = _only_value(_trimmed(c), schema)
     return F.when(looks_like_object(c), parsed)
 
 
@@ -56,9 +66,7 @@ def json_integer_field(col: Column | str, key: str) -> Column:
 def is_malformed_object(col: Column | str) -> Column:
     """A non-NULL value that, once trimmed, is not a JSON object."""
     c = F.col(col) if isinstance(col, str) else col
-    parsed = F.from_json(
-        _trimmed(c), T.MapType(T.StringType(), T.StringType()), STRICT_JSON_OPTIONS
-    )
+    parsed = _only_value(_trimmed(c), T.MapType(T.StringType(), T.StringType()))
     return c.isNotNull() & (~looks_like_object(c) | parsed.isNull())
 
 

@@ -318,7 +318,7 @@ def near_duplicate_listings(lifecycle: DataFrame, obs: DataFrame) -> DataFrame:
         "vehicle_key",
         F.sha2(
             F.to_json(F.struct("manufacturer", "model", "manufacturing_date", "mileage", "fuel", "gearbox")), 256
-        ).substr(1, 16),
+        ),
     )
     online = obs.select("id", "snapshot_date").distinct().join(identified.select("id", "vehicle_key"), "id")
     together = online.groupBy("vehicle_key", "snapshot_date").agg(F.count(F.lit(1)).alias("_ids_that_day"))

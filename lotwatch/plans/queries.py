@@ -25,7 +25,7 @@ from lotwatch.operators import standardize as st
 from lotwatch.plans.inputs import Inputs
 from lotwatch.plans.store import LifecycleStore
 from lotwatch.sources import snapshots as sn
-from lotwatch.sources.storage import append_rows, new_run_folder, work_root
+from lotwatch.sources.storage import append_rows, new_run_folder, path_exists, work_root
 
 log = logging.getLogger("lotwatch")
 
@@ -239,14 +239,21 @@ def _history_table(spark: SparkSession, inp: Inputs) -> str:
     return path
 
 
+def _stored_history(spark: SparkSession, inp: Inputs, path: str) -> DataFrame:
+    """The price history so far; no rows before anything was appended."""
+    if not path_exists(spark, path):
+        return pr._as_event(inp.price_log).limit(0)
+    return spark.read.parquet(path)
+
+
 def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append unrecorded events to a history seeded with the stored log, twice."""
     inp = Inputs(spark, data_dir)
     path = _history_table(spark, inp)
     for _ in range(2):
-        stored = spark.read.parquet(path)
+        stored = _stored_history(spark, inp, path)
         append_rows(pr.unrecorded_price_changes(inp.events, stored), path, ["change_date"])
-    return spark.read.parquet(path).select(*pr.HISTORY_COLUMNS)
+    return _stored_history(spark, inp, path).select(*pr.HISTORY_COLUMNS)
 
 
 def track_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,14 +262,14 @@ def track_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _history_table(spark, inp)
     run_folder = new_run_folder(spark, "price_tracking")
     candidates = pr.latest_pair_changes(inp.obs, inp.settings)
-    todo = pr.unrecorded_price_changes(candidates, spark.read.parquet(path))
+    todo = pr.unrecorded_price_changes(candidates, _stored_history(spark, inp, path))
     todo.write.parquet(f"{run_folder}/appended")
     appended = spark.read.parquet(f"{run_folder}/appended")
     append_rows(appended, path, ["change_date"])
     # A second run the same day finds every event recorded and appends nothing.
-    rerun = pr.unrecorded_price_changes(candidates, spark.read.parquet(path))
+    rerun = pr.unrecorded_price_changes(candidates, _stored_history(spark, inp, path))
     append_rows(rerun, path, ["change_date"])
-    for r in qc.check_price_events(spark.read.parquet(path), inp.settings).collect():
+    for r in qc.check_price_events(_stored_history(spark, inp, path), inp.settings).collect():
         if r["violations"]:
             log.warning("price history check %s (%s): %d rows", r["check"], r["severity"], r["violations"])
     return appended.select(*pr.HISTORY_COLUMNS)
@@ -274,7 +281,7 @@ def price_log_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "price_log_cleanup")
     quarantined.write.parquet(f"{folder}/quarantine")
     clean.write.partitionBy("change_date").parquet(f"{folder}/clean")
-    return spark.read.parquet(f"{folder}/clean").select(*pr.HISTORY_COLUMNS)
+    return spark.read.schema(clean.schema).parquet(f"{folder}/clean").select(*pr.HISTORY_COLUMNS)
 
 
 def _sold_ids(inp: Inputs) -> DataFrame:
@@ -308,7 +315,12 @@ def days_to_sale_after_cut(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _state_run_date(inp: Inputs) -> dt.date:
-    return inp.state_through + dt.timedelta(days=1)
+    """The day of the first delivered snapshot, which the stored state precedes.
+
+    Taken from the deliveries, not from the state, so that checks of the state
+    notice dates past it and a state that has not moved for days.
+    """
+    return inp.dated_snapshots[0][0]
 
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -627,7 +639,7 @@ def run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     inp = Inputs(spark, data_dir)
     folder = new_run_folder(spark, "run_stats")
-    history = pr.latest_pair_changes(inp.obs, inp.settings)
+    history = pr.unrecorded_price_changes(pr.latest_pair_changes(inp.obs, inp.settings), inp.price_log)
     row = run_statistics_row(
         spark,
         inp.run_date,
