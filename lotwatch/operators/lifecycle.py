@@ -271,6 +271,33 @@ def listing_episodes(obs: DataFrame) -> DataFrame:
     )
 
 
+#: What makes up a version of a listing.
+VERSIONED_COLUMNS = ("name", "price", "tachometer", "deal_type", "premise_data")
+
+
+def listing_version_history(obs: DataFrame) -> DataFrame:
+    """One dated version per unchanged state of each listing.
+
+    A day's state takes each column's lowest value among the listing's rows of
+    that day. A version ends when a value changes or a snapshot day lacks the
+    listing.
+    """
+    cal = calendar_of(presence(obs)).select("snapshot_date", "prev_date", "next_date")
+    state = F.struct(*VERSIONED_COLUMNS)
+    days = obs.groupBy("id", "snapshot_date").agg(*(F.min(c).alias(c) for c in VERSIONED_COLUMNS))
+    by_day = Window.partitionBy("id").orderBy("snapshot_date")
+    goes_on = F.lag("snapshot_date").over(by_day).eqNullSafe(F.col("prev_date")) & F.lag(state).over(by_day).eqNullSafe(state)
+    numbered = (
+        days.join(F.broadcast(cal), "snapshot_date").withColumn("starts", F.when(goes_on, 0).otherwise(1))
+        .withColumn("version", F.sum("starts").over(by_day).cast("int"))
+    )
+    return numbered.groupBy("id", "version").agg(
+        F.min("snapshot_date").alias("valid_from"), F.max("snapshot_date").alias("valid_to"),
+        *(F.min(c).alias(c) for c in VERSIONED_COLUMNS),
+        F.bool_or(F.col("next_date").isNull()).alias("is_current"),
+    )
+
+
 # ---------------------------------------------------------------- state merge
 
 

@@ -210,6 +210,23 @@ def time_on_market_survival(lifecycle: DataFrame, newest_date: Column) -> DataFr
 # ------------------------------------------------------------ depreciation
 
 
+def purchase_shortlist(prepared: DataFrame, asking: DataFrame, report: DataFrame, segment: list[str]) -> DataFrame:
+    """Unsold listings asked for at most their segment's highest price worth paying.
+
+    ``asking`` has today's ``asking_price`` per id. The margin is what the
+    recommended price leaves over it, NULL without a recommendation.
+    """
+    offers = prepared.where("date_sold_valid is null").select("id", F.struct(*segment).alias("segment")).join(asking, "id")
+    advice = report.select(
+        F.struct(*segment).alias("segment"), "max_buy_price", F.nullif("recommended_price", F.lit(0.0)).alias("recommended_price"),
+        "risk_score", "low_risk_flag",
+    )
+    return offers.join(advice, "segment").where("asking_price <= max_buy_price").select(
+        "id", "segment.manufacturer", "segment.model", "asking_price", "max_buy_price", "recommended_price",
+        (F.col("recommended_price") - F.col("asking_price")).alias("margin"), "risk_score", "low_risk_flag",
+    )
+
+
 def model_year_depreciation(prepared: DataFrame) -> DataFrame:
     """Per make, model and model year: mean asking price and the loss per year of age.
 

@@ -130,13 +130,17 @@ def mileage_bands(df: DataFrame) -> DataFrame:
     return df.withColumn("mileage_band", mileage_band(F.col("mileage").cast("double")))
 
 
+#: Texts that no report reads; left out before rows are compared, so they are never parsed nor shuffled.
+UNREPORTED_COLUMNS = ("name", "additional_model_name", "custom_id", "equipment", "motor", "power")
+
+
 def prepared_rows(
     listings: DataFrame, run_date: dt.date, settings: MarketSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The full preparation chain over a listings table."""
     return mileage_bands(
         listing_durations(
-            as_of_view(filter_market_scope(dedupe_latest(coerce_types(listings)), settings), as_of_date(run_date)),
+            as_of_view(filter_market_scope(dedupe_latest(coerce_types(listings.drop(*UNREPORTED_COLUMNS))), settings), as_of_date(run_date)),
             run_date,
         )
     )

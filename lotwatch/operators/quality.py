@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from lotwatch.functions.coerce import lenient_number
 from lotwatch.functions.json_fields import json_text_field
 from lotwatch.settings import DEFAULT_SETTINGS, MarketSettings
+from lotwatch.sources.snapshots import scan_snapshots
+from lotwatch.sources.tables import count_rows
 
 CHECK_SCHEMA = "table_name string, check string, severity string, violations bigint"
 
@@ -92,27 +94,12 @@ def status_counts(df: DataFrame) -> DataFrame:
 
 def check_row_counts(spark: SparkSession, tables: dict[str, DataFrame | None], must_have_rows: tuple[str, ...]) -> DataFrame:
     """Row count per table; an unreadable table is an error with NULL rows."""
-    parts = []
-    for name, df in tables.items():
-        if df is None:
-            parts.append(
-                spark.createDataFrame([(name, None, "error")], "table_name string, rows bigint, severity string")
-            )
-            continue
-        sev = (
-            F.when(F.col("rows") == 0, F.lit("error")).otherwise(F.lit("ok"))
-            if name in must_have_rows
-            else F.lit("ok")
-        )
-        parts.append(
-            df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
-                F.lit(name).alias("table_name"), "rows", sev.alias("severity")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = []
+    for name, table in tables.items():
+        n = count_rows(table)
+        failed = n is None or (n == 0 and name in must_have_rows)
+        rows.append((name, n, "error" if failed else "ok"))
+    return spark.createDataFrame(rows, "table_name string, rows bigint, severity string")
 
 
 def check_ledger_coverage(ledger: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -223,3 +210,65 @@ def quality_verdict(check_rows: DataFrame) -> DataFrame:
         .when(F.col("warnings") > 0, F.lit("passed_with_warnings"))
         .otherwise(F.lit("passed")),
     )
+
+
+def state_checks(state: DataFrame, run_date: dt.date, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every check of a lifecycle state but its row count, one row each."""
+    name = F.lit("listing_state").alias("table_name")
+    repeated = check_duplicate_ids(state).agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
+        name, F.lit("duplicate_ids").alias("check"), F.lit("error").alias("severity"), "violations"
+    )
+    activity = recent_activity(state, run_date, settings).agg(F.max("severity").alias("severity")).select(
+        name, F.lit("recent_activity").alias("check"), "severity", F.lit(None).cast("long").alias("violations")
+    )
+    fields_and_dates = run_checks(state, required_field_checks(state) + lifecycle_date_checks(run_date), "listing_state")
+    return repeated.unionByName(fields_and_dates).unionByName(activity)
+
+
+LISTING_ERRORS = ("empty_table", "duplicate_ids", "missing_id", "missing_price", "missing_date_added", "negative_price")
+LISTING_WARNINGS = ("missing_manufacturer", "missing_model", "very_high_price", "too_many_fuels")
+
+
+def listings_quality_checks(listings: DataFrame, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Checks of the standardized listings table, one row each, all with the table's verdict."""
+    missing = [F.count_if(F.col(c).isNull()).alias(f"missing_{c}") for c in ("id", "price", "date_added", "manufacturer", "model")]
+    counts = listings.agg(
+        F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).cast("long").alias("empty_table"),
+        *missing,
+        F.count_if(F.col("price") < 0).alias("negative_price"),
+        F.count_if(F.col("price") > settings.max_plausible_price).alias("very_high_price"),
+    )
+    repeated = check_duplicate_ids(listings.where("id is not null")).agg(F.count(F.lit(1)).alias("duplicate_ids"))
+    n_fuels = F.count("fuel")
+    fuels = listings.select("fuel").distinct().agg(
+        F.when(n_fuels > settings.max_fuel_values, n_fuels).otherwise(0).cast("long").alias("too_many_fuels")
+    )
+    # Three tables of one row each.
+    row = counts.crossJoin(repeated).crossJoin(fuels)
+    verdict = (
+        F.when(F.greatest(*LISTING_ERRORS) > 0, "failed").when(F.greatest(*LISTING_WARNINGS) > 0, "passed_with_warnings").otherwise("passed")
+    )
+    rows = row.withColumn("verdict", verdict).unpivot(["verdict"], [*LISTING_ERRORS, *LISTING_WARNINGS], "check", "violations")
+    severity = F.when(F.col("check").isin(*LISTING_ERRORS), "error").otherwise("warning")
+    return rows.select("check", severity.alias("severity"), "violations", "verdict")
+
+
+def snapshot_delivery_audit(schedule: DataFrame, calendar: DataFrame, snapshots: DataFrame, checked_at: str) -> DataFrame:
+    """Agreed, recorded and stored snapshots side by side, one row per day that has any of them."""
+    agreed = schedule.select("snapshot_date", "due_at", F.lit(True).alias("agreed"))
+    recorded = calendar.where("snapshot_date is not null").groupBy("snapshot_date").agg(
+        F.min("arrived_at").alias("arrived_at"), F.lit(True).alias("recorded")
+    )
+    stored = scan_snapshots(snapshots).groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows"))
+    days = agreed.join(recorded, "snapshot_date", "full").join(stored, "snapshot_date", "full")
+    unrecorded = F.col("recorded").isNull()
+    status = (
+        F.when(F.col("agreed").isNull(), "unscheduled")
+        .when(unrecorded & F.col("rows").isNotNull(), "unrecorded")
+        .when(unrecorded & (F.col("due_at") > F.lit(checked_at).cast("timestamp_ntz")), "pending")
+        .when(unrecorded, "missing")
+        .when(F.col("rows").isNull(), "empty")
+        .when(F.col("arrived_at") > F.col("due_at"), "late")
+        .otherwise("on_time")
+    )
+    return days.select("snapshot_date", "due_at", "arrived_at", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), status.alias("status"))

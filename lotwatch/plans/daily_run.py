@@ -29,10 +29,10 @@ from lotwatch.operators import quality as qc
 from lotwatch.operators import segments as sg
 from lotwatch.operators.lifecycle import refresh_delta
 from lotwatch.operators.standardize import standardize_listings
-from lotwatch.plans.store import LifecycleStore
+from lotwatch.plans.store import LifecycleStore, delivered_snapshots
 from lotwatch.settings import DEFAULT_SETTINGS, MarketSettings, as_of_date
 from lotwatch.sources.snapshots import observations
-from lotwatch.sources.storage import VersionedTable, append_rows, path_exists
+from lotwatch.sources.storage import VersionedTable, append_rows, path_exists, work_root
 
 log = logging.getLogger("lotwatch")
 
@@ -75,6 +75,18 @@ def publish_report(table: VersionedTable, candidate: DataFrame) -> tuple[bool, D
     return passed, table.read()
 
 
+def replace_listings(table: VersionedTable, fresh: DataFrame, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Replace the listings table in full and return it; log its changed keys and failed checks."""
+    previous = table.read()
+    table.commit({"data": fresh})
+    current = table.read()
+    delta = refresh_delta(current.limit(0) if previous is None else previous, current).first()
+    log.info("listings refresh: %d keys added, %d removed", delta["added"], delta["removed"])
+    for r in qc.listings_quality_checks(current, settings).where("violations > 0").collect():
+        log.warning("listings check %s (%s): %d", r["check"], r["severity"], r["violations"])
+    return current
+
+
 def status_row(df: DataFrame | None) -> tuple[int | None, int | None, int | None]:
     if df is None:
         return None, None, None
@@ -131,6 +143,8 @@ class DailyRun:
         self.report_table = VersionedTable(self.spark, f"{root}/segment_report")
         self.history_path = f"{root}/price_history"
         self.stats_path = f"{root}/run_stats"
+        #: Step, errors, warnings and verdict of the last run's checks.
+        self.checks: list[tuple[str, int, int, str]] = []
 
     def seed(self, state: DataFrame | None, price_log: DataFrame | None) -> None:
         """Start an empty warehouse from a stored lifecycle and price log."""
@@ -144,11 +158,40 @@ class DailyRun:
             return None
         return self.spark.read.parquet(self.history_path)
 
+    def _check_rows(self, step: str, run_date: dt.date, calendar: DataFrame) -> DataFrame:
+        columns = ["check", "severity", "violations"]
+        if step == "merge":
+            state = self.store.lifecycle()
+            counts = qc.check_row_counts(self.spark, {"lifecycle": state}, ("lifecycle",)).select(F.lit("row_count").alias("check"), "severity")
+            ledger = qc.check_ledger_coverage(self.store.ledger(), calendar).select(F.lit("ledger_coverage").alias("check"), "severity")
+            both = counts.unionByName(ledger).withColumn("violations", F.lit(None).cast("long"))
+            return qc.state_checks(state, run_date, self.settings).select(*columns).unionByName(both)
+        if step == "transform":
+            return qc.listings_quality_checks(self.listings_table.read(), self.settings).select(*columns)
+        if step == "price_tracking":
+            history = self.history()
+            if history is None:
+                return self.spark.createDataFrame([("row_count", "ok", 0)], "check string, severity string, violations bigint")
+            return qc.run_checks(history, qc.price_event_checks(self.settings), "price_history").select(*columns)
+        return qc.validate_report(self.report_table.last_staged()).select(*columns)
+
+    def _check(self, step: str, run_date: dt.date, calendar: DataFrame) -> None:
+        """Check the table that a step left; one that cannot be read is one error."""
+        try:
+            found = qc.quality_verdict(self._check_rows(step, run_date, calendar).withColumn("table_name", F.lit(step))).first()
+            self.checks.append(tuple(found))
+        except Exception:  # later steps still run
+            log.exception("the table of step %s cannot be checked", step)
+            self.checks.append((step, 1, 0, "failed"))
+        if self.checks[-1][3] == "failed":
+            log.error("checks after step %s failed: %d errors", step, self.checks[-1][1])
+
     def run(self, snapshots: DataFrame, calendar: DataFrame, run_date: dt.date) -> list[StepResult]:
         started = time.monotonic()
         results: list[StepResult] = []
         processed = 0
-        appended_today = 0
+        appended: DataFrame | None = None
+        self.checks = []
 
         def step(name, fn):
             try:
@@ -157,6 +200,7 @@ class DailyRun:
             except Exception as exc:  # a failed step is recorded; later steps still run
                 log.exception("step %s failed", name)
                 results.append(StepResult(name, "failed", None, f"{type(exc).__name__}: {exc}"))
+            self._check(name, run_date, calendar)
 
         def merge():
             nonlocal processed
@@ -168,23 +212,19 @@ class DailyRun:
             lifecycle = self.store.lifecycle()
             fresh = standardize_listings(lifecycle)
             previous = self.listings_table.read()
-            if previous is not None and self.listings_table.latest_version() is not None:
-                delta = refresh_delta(previous, fresh).first()
-                if delta["added"] == 0 and delta["removed"] == 0 and self._same_rows(previous, fresh):
-                    return previous.count()
-                log.info("listings refresh: %d keys added, %d removed", delta["added"], delta["removed"])
-            self.listings_table.commit({"data": fresh})
-            return self.listings_table.read().count()
+            if previous is not None and self._same_rows(previous, fresh):
+                return previous.count()
+            return replace_listings(self.listings_table, fresh, self.settings).count()
 
         def track():
-            nonlocal appended_today
+            nonlocal appended
             obs = observations(snapshots)
             candidates = pr.latest_pair_changes(obs, self.settings)
-            todo = pr.unrecorded_price_changes(candidates, self.history())
-            append_rows(todo, self.history_path, ["change_date"])
-            newest = calendar.agg(F.max("snapshot_date")).first()[0]
-            appended_today = self.history().where(F.col("change_date") == F.lit(newest)).count()
-            return appended_today
+            # Fixed before the append, after which none of them would be unrecorded.
+            work_root(self.spark)
+            appended = pr.unrecorded_price_changes(candidates, self.history()).checkpoint()
+            append_rows(appended, self.history_path, ["change_date"])
+            return appended.count()
 
         def analytics():
             listings = self.listings_table.read()
@@ -206,14 +246,14 @@ class DailyRun:
         step("analytics", analytics)
 
         failed = [r for r in results if r.status != "ok"]
-        newest = calendar.agg(F.max("snapshot_date")).first()[0]
+        newest = delivered_snapshots(snapshots).agg(F.max("snapshot_date")).first()[0]
         stats = run_statistics_row(
             self.spark,
             run_date,
             self._safe(self.store.lifecycle),
             self._safe(self.listings_table.read),
             processed,
-            self._safe(self.history),
+            appended,
             newest,
             self._safe(self.report_table.read),
             "failed" if failed else "success",

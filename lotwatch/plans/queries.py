@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,10 +60,10 @@ def snapshot_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw rows; write quarantined and clean rows to separate tables."""
     inp = Inputs(spark, data_dir)
     folder = new_run_folder(spark, "snapshot_quarantine")
-    classified = sn.classify_snapshot_rows(inp.snapshots)
-    classified.write.partitionBy("reason").parquet(f"{folder}/classified")
-    stored = spark.read.parquet(f"{folder}/classified")
-    return sn.quarantine_counts(stored)
+    classified = sn.classify_snapshot_rows(inp.snapshots).checkpoint()
+    classified.where("reason is null").drop("reason").write.parquet(f"{folder}/clean")
+    classified.where("reason is not null").write.parquet(f"{folder}/quarantine")
+    return sn.quarantine_counts(spark.read.parquet(f"{folder}/quarantine"))
 
 
 # ------------------------------------------------------------ lifecycle
@@ -127,6 +128,10 @@ def listing_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lc.listing_episodes(Inputs(spark, data_dir).obs)
 
 
+def listing_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lc.listing_version_history(Inputs(spark, data_dir).obs)
+
+
 def ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after a full backfill from an empty ledger, then a rerun."""
     inp = Inputs(spark, data_dir)
@@ -179,7 +184,12 @@ def title_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).listings
+    """Replace the listings table in full, report its changed keys and failed checks, and return it."""
+    from lotwatch.plans.daily_run import replace_listings
+    from lotwatch.sources.storage import VersionedTable
+
+    inp = Inputs(spark, data_dir)
+    return replace_listings(VersionedTable(spark, new_run_folder(spark, "listings")), inp.listings, inp.settings)
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,27 +375,32 @@ def quality_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     from lotwatch.sources import tables as tb
 
     inp = Inputs(spark, data_dir)
-    run_date = _state_run_date(inp)
-    counts = check_row_counts(spark, data_dir).select(
+    counts = check_row_counts(spark, data_dir).where(F.col("table_name").isin(tb.STATE, tb.PRICE_LOG)).select(
         "table_name", F.lit("row_count").alias("check"), "severity", F.lit(None).cast("long").alias("violations")
-    ).where(F.col("table_name").isin(tb.STATE, tb.PRICE_LOG))
-    dup = qc.check_duplicate_ids(inp.state).agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
-        F.lit(tb.STATE).alias("table_name"), F.lit("duplicate_ids").alias("check"),
-        F.lit("error").alias("severity"), "violations",
-    )
-    state_checks = qc.run_checks(
-        inp.state, qc.required_field_checks(inp.state) + qc.lifecycle_date_checks(run_date), tb.STATE
-    )
-    activity = qc.recent_activity(inp.state, run_date, inp.settings).agg(
-        F.max(F.when(F.col("severity") == "warning", 1).otherwise(0)).alias("_w")
-    ).select(
-        F.lit(tb.STATE).alias("table_name"), F.lit("recent_activity").alias("check"),
-        F.when(F.col("_w") == 1, F.lit("warning")).otherwise(F.lit("ok")).alias("severity"),
-        F.lit(None).cast("long").alias("violations"),
     )
     events = qc.run_checks(inp.price_log, qc.price_event_checks(inp.settings), tb.PRICE_LOG)
-    rows = counts.unionByName(dup).unionByName(state_checks).unionByName(activity).unionByName(events)
-    return qc.quality_verdict(rows)
+    state = qc.state_checks(inp.state, _state_run_date(inp), inp.settings)
+    return qc.quality_verdict(counts.unionByName(state).unionByName(events))
+
+
+def listings_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks of the listings table; a snapshot table that cannot be read is an error of its own."""
+    from lotwatch.sources import tables as tb
+
+    if tb.count_rows(tb.try_read_table(spark, data_dir, tb.SNAPSHOTS)) is None:
+        return spark.createDataFrame(
+            [("unreadable_table", "error", 1, "failed")], "check string, severity string, violations bigint, verdict string"
+        )
+    inp = Inputs(spark, data_dir)
+    return qc.listings_quality_checks(inp.listings, inp.settings)
+
+
+def snapshot_delivery_audit(spark: SparkSession, data_dir: str, checked_at: str = "2026-11-02 12:00:00") -> DataFrame:
+    """What became of each agreed or delivered snapshot, as seen at ``checked_at``."""
+    from lotwatch.sources import tables as tb
+
+    inp = Inputs(spark, data_dir)
+    return qc.snapshot_delivery_audit(tb.read_table(spark, data_dir, tb.SCHEDULE), inp.calendar, inp.snapshots, checked_at)
 
 
 # ------------------------------------------------------------ preparation
@@ -527,11 +542,34 @@ def segment_report_frame(inp: Inputs) -> DataFrame:
 
 
 def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segment_report_frame(Inputs(spark, data_dir))
+    """Publish the report if it is valid, record the run, and return what readers now see."""
+    from lotwatch.plans.daily_run import publish_report as publish
+    from lotwatch.plans.daily_run import run_statistics_row
+    from lotwatch.sources.storage import VersionedTable
+
+    inp = Inputs(spark, data_dir)
+    started = time.monotonic()
+    folder = new_run_folder(spark, "segment_report")
+    report = segment_report_frame(inp)
+    passed, current = publish(VersionedTable(spark, f"{folder}/report"), report)
+    changes = pr.unrecorded_price_changes(pr.latest_pair_changes(inp.obs, inp.settings), inp.price_log)
+    row = run_statistics_row(
+        spark, inp.run_date, inp.lifecycle, inp.lifecycle, len(inp.dated_snapshots), changes, inp.newest_date, current,
+        "success" if passed else "failed", "analytics", time.monotonic() - started, None if passed else "the report is not valid",
+    )
+    append_rows(row, f"{folder}/run_stats")
+    return report.limit(0) if current is None else current
+
+
+def purchase_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cars on sale on the newest day at a price worth paying, with the margin to expect."""
+    inp = Inputs(spark, data_dir)
+    asking = inp.obs.where(F.col("snapshot_date") == F.lit(inp.newest_date)).groupBy("id").agg(F.min("price").cast("double").alias("asking_price"))
+    return mk.purchase_shortlist(inp.prepared(), asking, segment_report_frame(inp), SEG)
 
 
 def validate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qc.validate_report(segment_report(spark, data_dir))
+    return qc.validate_report(segment_report_frame(Inputs(spark, data_dir)))
 
 
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -629,7 +667,7 @@ def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from lotwatch.sources.storage import VersionedTable
 
     table = VersionedTable(spark, new_run_folder(spark, "segment_report"))
-    _, current = publish(table, segment_report(spark, data_dir))
+    _, current = publish(table, segment_report_frame(Inputs(spark, data_dir)))
     return current.select(*SEG, "recommended_price", "risk_score", "snapshot_date")
 
 
@@ -673,6 +711,17 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return results_frame(spark, results)
 
 
+def daily_run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on the tables that the steps of a whole daily run left behind."""
+    from lotwatch.plans.daily_run import DailyRun
+
+    inp = Inputs(spark, data_dir)
+    run = DailyRun(spark, new_run_folder(spark, "warehouse"), inp.settings)
+    run.seed(inp.state, inp.price_log)
+    run.run(inp.snapshots, inp.calendar, inp.run_date)
+    return spark.createDataFrame(run.checks, "step string, errors bigint, warnings bigint, verdict string")
+
+
 def database_table_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round trip of the stored state through an embedded database.
 

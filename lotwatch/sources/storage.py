@@ -130,6 +130,10 @@ class VersionedTable:
     def read_staged(self, version: int, part: str = "data") -> DataFrame:
         return self.spark.read.parquet(self.part_path(version, part))
 
+    def last_staged(self, part: str = "data") -> DataFrame:
+        """The part of the newest version, visible to readers or not."""
+        return self.read_staged(self._next_version() - 1, part)
+
     def promote(self, version: int) -> None:
         """Make a staged version the current one by writing its marker."""
         self._fs.touch(self._fs.child(f"{_MARKER_DIR}/{version:08d}"))

@@ -1,8 +1,7 @@
 """Listing lifecycle maintained from snapshots that arrive as a stream.
 
-A sale can only be inferred from a complete snapshot, so every micro-batch
-must hold whole snapshots: the landing folder receives one file per snapshot
-and the stream reads one file per trigger. Each batch updates a per-listing
+A snapshot may arrive as several files, in one micro-batch or more; the
+lifecycle is right once all of them are in. Each batch updates a per-listing
 summary (first and last sighting, and the first day's rows), which is
 independent of arrival order; a late snapshot is therefore placed by its date.
 The sale date is derived from the calendar of all dates seen when the
@@ -41,7 +40,7 @@ class StreamingLifecycle:
         try:
             obs = observations(batch)
             if obs.isEmpty():
-                self._commit(self.table.read("rows"), self.table.read("calendar"), batch_id, obs)
+                # Only undated snapshots or rows without id: nothing to apply, also on a replay.
                 return
             spans = obs.groupBy("id").agg(
                 F.min("snapshot_date").alias("_b_first"), F.max("snapshot_date").alias("_b_last")
@@ -66,7 +65,7 @@ class StreamingLifecycle:
                     F.greatest("_o_last", "_b_last").alias("last_date"),
                 )
                 keep_old = both.where(F.col("_b_first").isNull() | (F.col("_o_first") <= F.col("_b_first")))
-                take_new = both.where(F.col("_o_first").isNull() | (F.col("_b_first") < F.col("_o_first")))
+                take_new = both.where(F.col("_o_first").isNull() | (F.col("_b_first") <= F.col("_o_first")))
                 payload = [c for c in old.columns if c not in ("first_date", "last_date")]
                 kept = old.drop("first_date", "last_date").join(
                     keep_old.select("id", "first_date", "last_date"), "id"

@@ -1,7 +1,8 @@
 """Price-change events maintained from snapshots that arrive as a stream.
 
-Each micro-batch holds whole snapshots. A batch stores each listing's lowest
-price of its dates and adds the dates to a calendar. The events dated ``x``
+A snapshot may arrive as several files, in one micro-batch or more. A batch
+lowers each listing's stored price of its dates to the lowest seen so far and
+adds the dates to a calendar. The events dated ``x``
 depend only on the prices of ``x`` and of the calendar date before it, so a
 batch recomputes just its own dates and the calendar date after each of them
 (whose previous day may have changed when a snapshot arrives late), and
@@ -20,7 +21,7 @@ from lotwatch.operators import lifecycle as lc
 from lotwatch.operators import prices as pr
 from lotwatch.settings import DEFAULT_SETTINGS, MarketSettings
 from lotwatch.sources.snapshots import observations
-from lotwatch.sources.storage import path_exists
+from lotwatch.sources.storage import path_exists, work_root
 
 
 class StreamingPriceEvents:
@@ -46,6 +47,12 @@ class StreamingPriceEvents:
             if not dates:
                 return
             daily = pr.daily_prices(obs)
+            if path_exists(self.spark, self.daily_path):
+                # Parts of these snapshots that came before; fixed, as their files are overwritten next.
+                before = self.spark.read.parquet(self.daily_path).where(F.col("snapshot_date").isin(dates))
+                daily = daily.unionByName(before).groupBy("id", "snapshot_date").agg(F.min("price").alias("price"))
+                work_root(self.spark)
+                daily = daily.checkpoint()
             marks = obs.select("snapshot_date").distinct().withColumn("seen", F.lit(True))
             # Each batch date's partitions are replaced as a whole, in one write each.
             for df, path in ((daily, self.daily_path), (marks, self.calendar_path)):
