@@ -40,8 +40,9 @@ TILE_SETS = 512
 BITMAP_BITS = 1024
 #: Distinct sets that a task remembers, to give the keys of repeated copies once.
 COPIES_KNOWN = 200_000
-#: Parts added to each cut, so that a part without shingles rarely has to serve as a key.
-SPARE_PARTS = 2
+#: Parts added to each cut, and one more for every so many parts, so that a part
+#: without shingles, which unrelated sets share, rarely has to serve as a key.
+SPARE_PARTS, PARTS_PER_SPARE = 2, 16
 
 
 @lru_cache(maxsize=8)
@@ -62,12 +63,13 @@ def _part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     for band in (own, own - 1):
         differing = (lows[band + 1] - 1) * (100 - percent) // percent if band >= 0 else 0
         if differing:
-            parts = differing + 1 + SPARE_PARTS
+            spare = SPARE_PARTS + differing // PARTS_PER_SPARE
+            parts = differing + 1 + spare
             cuts = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
             at = np.concatenate(([0], np.searchsorted(shingles, cuts), [len(shingles)]))
             full = np.diff(at) > 0
             key = mix(np.diff(sums[at]) + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
-            keys.append(key[full] if parts - full.sum() <= SPARE_PARTS else key)
+            keys.append(key[full] if parts - full.sum() <= spare else key)
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
