@@ -4,8 +4,10 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold. The join runs in three steps:
 
 1. Sets are banded by size. A linked pair of a band differs in at most H
-   shingles, so when every set is cut by hash range into more than H parts, one
-   part at least is the same in both. Sets that share a part form a group.
+   shingles, so when every set is cut by hash range into H + 1 + s parts, s + 1
+   parts at least are the same in both. Each set leaves out its s smallest parts,
+   which unrelated sets share most easily; the largest common part stays in both.
+   Sets that share a part form a group.
 2. Each group is compared in tiles of a bounded number of sets from equal or
    neighbouring size bands. Hashed bitmaps bound each pair's overlap from
    above; where the bound allows a link, the sorted hash arrays are intersected.
@@ -40,9 +42,8 @@ TILE_SETS = 512
 BITMAP_BITS = 1024
 #: Distinct sets that a task remembers, to give the keys of repeated copies once.
 COPIES_KNOWN = 200_000
-#: Parts added to each cut, and one more for every so many parts, so that a part
-#: without shingles, which unrelated sets share, rarely has to serve as a key.
-SPARE_PARTS, PARTS_PER_SPARE = 2, 16
+#: Parts added to each cut, and one more for every so many parts; as many are left out.
+SPARE_PARTS, PARTS_PER_SPARE = 2, 4
 
 
 @lru_cache(maxsize=8)
@@ -67,9 +68,8 @@ def _part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             parts = differing + 1 + spare
             cuts = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
             at = np.concatenate(([0], np.searchsorted(shingles, cuts), [len(shingles)]))
-            full = np.diff(at) > 0
             key = mix(np.diff(sums[at]) + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
-            keys.append(key[full] if parts - full.sum() <= spare else key)
+            keys.append(key[np.lexsort((key, np.diff(at)))[spare:]])
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
