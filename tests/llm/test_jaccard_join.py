@@ -1,8 +1,11 @@
 import random
 import re
 
+import numpy as np
+import pytest
+
 from lotwatch.llm import jaccard_join
-from lotwatch.llm.jaccard_join import document_groups, near_duplicate_groups
+from lotwatch.llm.jaccard_join import _part_keys, document_groups, near_duplicate_groups
 
 
 def brute_groups(rows, width, percent):
@@ -83,3 +86,18 @@ def test_stored_documents(spark, data_root):
     want = brute_groups([(r.doc_id, r.text) for r in docs.collect()], 3, 90)
     got = document_groups(spark, f"{data_root}/sf0.001").collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_that_just_link_share_a_part(percent):
+    rng = np.random.default_rng(3)
+    for size in [*range(2, 60), 333, 2000]:
+        for fewer in range(size * (100 - percent) // percent + 1):
+            pool = rng.integers(0, 2**64, 3 * size, dtype=np.uint64)
+            a = pool[:size]
+            # b lacks `fewer` members of a and has as many others as the threshold allows
+            others = (100 * (size - fewer)) // percent - size
+            if others < 0 or fewer + others == 0:
+                continue
+            b = np.concatenate((a[fewer:], pool[size : size + others]))
+            assert len(np.intersect1d(_part_keys(np.sort(a), percent), _part_keys(np.sort(b), percent))), (size, fewer)
