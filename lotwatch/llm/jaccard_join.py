@@ -9,12 +9,13 @@ threshold. The join runs in three steps:
    which unrelated sets share most easily; the largest common part stays in both.
    Sets that share a part form a group.
 2. Each group is compared in tiles of a bounded number of sets from equal or
-   neighbouring size bands. Hashed bitmaps bound each pair's overlap from
-   above; where the bound allows a link, the sorted hash arrays are intersected.
+   neighbouring size bands. Matrix products count the shingles that every two
+   sets share, and every pair is compared in one tile only.
 3. The links' connected components name each document's group.
 
-Exact copies are one set throughout, and a tile returns no more links than
-connect its sets, so a group of copies never turns into all of its pairs.
+Exact copies are one set throughout. A tile returns each set's number of links
+and no more links than connect its sets, so a group of copies never turns into
+rows for all of its pairs.
 Sets and shingles are compared by 64-bit hashes.
 """
 
@@ -38,8 +39,8 @@ from lotwatch.sources.tables import read_table
 
 #: Sets on one side of a tile.
 TILE_SETS = 512
-#: Bits of a set's signature.
-BITMAP_BITS = 1024
+#: Shingles of a tile that are compared at once, and columns of a matrix product.
+RANGE_SHINGLES, MATRIX_COLUMNS = 1 << 18, 4096
 #: Distinct sets that a task remembers, to give the keys of repeated copies once.
 COPIES_KNOWN = 200_000
 #: Parts added to each cut, and one more for every so many parts; as many are left out.
@@ -113,22 +114,22 @@ def _tile_rows(width: int, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         lows = size_bands(percent)
         for batch in batches:
-            meta = [tuple(r.values()) for r in batch.select(["set_id", "root", "group_size", "bands"]).to_pylist()]
+            meta = [tuple(r.values()) for r in batch.select(["set_id", "root", "copies", "group_size", "bands"]).to_pylist()]
             for first, data, offsets in text_chunks(batch.column("text")):
                 rows = []
                 for i, shingles in enumerate(shingle_sets(data, offsets, width), first):
-                    set_id, root, size, bands = meta[i]
+                    set_id, root, copies, size, bands = meta[i]
                     if set_id != _set_id(shingles):
                         continue
-                    pairs = [(root, 0, 0, 0, 0)]
+                    pairs = [(root, 0, 0, 0, 0, 0)]
                     if size > TILE_SETS:
                         tiles = {x["band"]: -(-x["count"] // TILE_SETS) for x in bands}
                         band = bisect_right(lows, len(shingles)) - 1
                         own = (band, set_id % tiles[band])
                         others = [(b, s) for b in (band - 1, band, band + 1) for s in range(tiles.get(b, 0))]
-                        pairs = [(root, *min(own, o), *max(own, o)) for o in others]
-                    rows += [(*p, set_id, shingles.tobytes()) for p in pairs]
-                names = ["root", "b1", "s1", "b2", "s2", "set_id", "shingles"]
+                        pairs = [(root, *min(own, o), *max(own, o), int(own > o)) for o in others]
+                    rows += [(*p, copies, set_id, shingles.tobytes()) for p in pairs]
+                names = ["root", "b1", "s1", "b2", "s2", "side", "copies", "set_id", "shingles"]
                 columns = list(zip(*rows, strict=True)) or [()] * len(names)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.binary() if n == "shingles" else pa.int64()) for n, c in zip(names, columns, strict=True)], names
@@ -137,33 +138,55 @@ def _tile_rows(width: int, percent: int):
     return run
 
 
-def _tile_links(sets: list[tuple[int, bytes]], percent: int) -> list[tuple[int, int]]:
-    """Links that connect a tile's sets just as all of its links would."""
-    arrays = [np.frombuffer(s, np.uint64) for _, s in sets]
+def _overlaps(arrays: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that every two sets share."""
+    both = np.zeros((len(arrays), len(arrays)), np.int64)
+    ranges = sum(map(len, arrays)) // RANGE_SHINGLES + 1
+    cuts = np.arange(1, ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges)
+    ends = [np.concatenate(([0], np.searchsorted(a, cuts), [len(a)])) for a in arrays]
+    for k in range(ranges):
+        parts = [a[at[k] : at[k + 1]] for a, at in zip(arrays, ends, strict=True)]
+        _, column, count = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        shared = count[column] > 1
+        row = np.repeat(np.arange(len(arrays)), [len(p) for p in parts])[shared]
+        column = (np.cumsum(count > 1) - 1)[column[shared]]
+        width = int(column.max(initial=-1)) + 1
+        for low in range(0, width, MATRIX_COLUMNS):
+            here = (column >= low) & (column < low + MATRIX_COLUMNS)
+            holds = np.zeros((len(arrays), min(MATRIX_COLUMNS, width - low)), np.float32)
+            holds[row[here], column[here] - low] = 1
+            both += (holds @ holds.T).astype(np.int64)
+    return both
+
+
+def _tile_links(sets: dict[int, tuple[int, int, bytes]], across: bool, percent: int) -> list[tuple[int, int, int]]:
+    """Links that connect a tile's sets just as all of its links would, and each set's number of linked documents.
+
+    The latter are rows of a set with itself. ``across`` leaves out pairs of
+    the same side, which another tile compares.
+    """
+    if len(sets) < 2:
+        return []
+    ids = list(sets)
+    side, copies = (np.array([s[i] for s in sets.values()]) for i in (0, 1))
+    arrays = [np.frombuffer(s[2], np.uint64) for s in sets.values()]
     sizes = np.array([len(a) for a in arrays])
-    bits = np.zeros((len(sets), BITMAP_BITS), bool)
-    for row, a in zip(bits, arrays, strict=True):
-        row[a % np.uint64(BITMAP_BITS)] = True
-    words = np.packbits(bits, axis=1).view(np.uint64)
-    parent = list(range(len(sets)))
-
-    def top(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
-        return i
-
-    links = []
-    for i in range(len(sets) - 1):
-        rest = slice(i + 1, None)
-        here = sizes[i] - np.bitwise_count(words[i] & ~words[rest]).sum(axis=1, dtype=np.int64)
-        there = sizes[rest] - np.bitwise_count(words[rest] & ~words[i]).sum(axis=1, dtype=np.int64)
-        most = np.minimum(here, there)
-        for j in np.flatnonzero(100 * most >= percent * (sizes[i] + sizes[rest] - most)) + i + 1:
-            if top(i) != top(j):
-                both = len(np.intersect1d(arrays[i], arrays[j], assume_unique=True))
-                if 100 * both >= percent * (sizes[i] + sizes[j] - both):
-                    parent[top(j)] = top(i)
-                    links.append((sets[i][0], sets[j][0]))
+    both = _overlaps(arrays)
+    linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+    np.fill_diagonal(linked, False)
+    if across:
+        linked &= side[:, None] != side
+    links = [(ids[i], ids[i], int(n)) for i, n in enumerate(linked @ copies) if n]
+    left = np.ones(len(ids), bool)
+    for first in range(len(ids)):
+        reached = [first] if left[first] else []
+        left[first] = False
+        while reached:
+            i = reached.pop()
+            new = np.flatnonzero(linked[i] & left)
+            left[new] = False
+            links += [(ids[i], ids[j], 0) for j in new]
+            reached += new.tolist()
     return links
 
 
@@ -171,16 +194,20 @@ def _verify(percent: int):
     """Compare the tiles of a partition that is sorted by tile."""
 
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tile, sets = None, {}
+        tile, sets = [0] * 5, {}
+
+        def compared() -> list[tuple[int, int, int]]:
+            return _tile_links(sets, tile[1:3] != tile[3:5], percent)
+
         for frame in frames:
             links = []
-            for *key, set_id, shingles in frame.itertuples(index=False):
+            for *key, side, copies, set_id, shingles in frame.itertuples(index=False):
                 if key != tile:
-                    links += _tile_links(list(sets.items()), percent)
+                    links += compared()
                     tile, sets = key, {}
-                sets[set_id] = shingles
-            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-        yield pd.DataFrame(_tile_links(list(sets.items()), percent), columns=["a", "b"], dtype="int64")
+                sets[set_id] = (side, copies, shingles)
+            yield pd.DataFrame(links, columns=["a", "b", "n_links"], dtype="int64")
+        yield pd.DataFrame(compared(), columns=["a", "b", "n_links"], dtype="int64")
 
     return run
 
@@ -189,8 +216,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """Group documents by chains of near-duplicate links.
 
     ``docs`` has ``doc_id`` (bigint) and ``text``; other columns are ignored.
-    Returns one row per document: ``doc_id``, ``n_shingles`` and
-    ``component_id``, the smallest doc_id that links reach. Documents without
+    Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id``,
+    the smallest doc_id that links reach, and ``n_links``, the number of other
+    documents that it links with directly, copies included. Documents without
     words link with nothing. Rows that share a doc_id each get a row, in the
     group of their own text. A text found only under a null doc_id, or only
     under the doc_id of another text, links just with texts of the same set.
@@ -208,7 +236,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .where("a <> b")
     )
     groups = connected_components(shared).withColumnRenamed("node", "set_id")
-    sets = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("band").alias("band"))
+    sets = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("band").alias("band"), F.count("*").alias("copies"))
     members = materialize(sets.join(groups, "set_id"), "candidates")
     tiles = (
         members.groupBy("root", "band").count().groupBy("root")
@@ -217,16 +245,21 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     members = materialize(members.join(tiles, "root").drop("band"), "tile_members")
     links = (
         may_match(docs.select("doc_id", "text"), members, "doc_id").join(members, "doc_id")
-        .mapInArrow(_tile_rows(width, percent), "root long, b1 long, s1 long, b2 long, s2 long, set_id long, shingles binary")
+        .mapInArrow(_tile_rows(width, percent), "root long, b1 long, s1 long, b2 long, s2 long, side long, copies long, set_id long, shingles binary")
         .repartition("root", "b1", "s1", "b2", "s2")
         .sortWithinPartitions("root", "b1", "s1", "b2", "s2")
-        .mapInPandas(_verify(percent), "a long, b long")
+        .mapInPandas(_verify(percent), "a long, b long, n_links long")
+    )
+    links = materialize(links, "links")
+    linked = links.where("a = b").groupBy(F.col("a").alias("set_id")).agg(F.sum("n_links").alias("linked"))
+    roots = connected_components(links.where("a <> b").select("a", "b")).withColumnRenamed("node", "set_id")
+    rooted = sets.join(roots, "set_id", "left").join(linked, "set_id", "left").select(
+        "set_id", "doc_id", F.coalesce("root", "set_id").alias("root"), (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")
     )
-    roots = connected_components(links).withColumnRenamed("node", "set_id")
-    rooted = sets.join(roots, "set_id", "left").select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("set_id", "component_id")
+    named = rooted.join(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("set_id", "component_id", "n_links")
     return signed.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 

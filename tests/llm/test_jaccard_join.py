@@ -9,7 +9,7 @@ from lotwatch.llm.jaccard_join import _part_keys, document_groups, near_duplicat
 
 
 def brute_groups(rows, width, percent):
-    """Every pair compared, then joined into groups."""
+    """Every pair compared and its links counted, then joined into groups."""
     sets = {}
     for doc_id, text in rows:
         lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
@@ -17,24 +17,27 @@ def brute_groups(rows, width, percent):
         n = max(1, len(words) - width + 1) if words else 0
         sets[doc_id] = {tuple(words[i : i + width]) for i in range(n)}
     root = {d: d for d in sets}
+    links = dict.fromkeys(sets, 0)
     ids = sorted(sets)
     for i, a in enumerate(ids):
         for b in ids[i + 1 :]:
             small, large = sorted((len(sets[a]), len(sets[b])))
-            if 100 * small < percent * large or not small or root[a] == root[b]:
+            if 100 * small < percent * large or not small:
                 continue
             both = len(sets[a] & sets[b])
             if 100 * both >= percent * (small + large - both):
+                links[a] += 1
+                links[b] += 1
                 old, new = max(root[a], root[b]), min(root[a], root[b])
                 root = {d: new if r == old else r for d, r in root.items()}
-    return {d: (len(sets[d]), root[d]) for d in ids}
+    return {d: (len(sets[d]), root[d], links[d]) for d in ids}
 
 
 def check(spark, rows, width, percent):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = near_duplicate_groups(docs, width, percent).collect()
     assert len(got) == len(rows)
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_groups(rows, width, percent)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in got} == brute_groups(rows, width, percent)
 
 
 def edited_copies(seed, words, copies, edits):
@@ -85,7 +88,7 @@ def test_stored_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     want = brute_groups([(r.doc_id, r.text) for r in docs.collect()], 3, 90)
     got = document_groups(spark, f"{data_root}/sf0.001").collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in got} == want
 
 
 @pytest.mark.parametrize("percent", [80, 90])
