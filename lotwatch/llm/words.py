@@ -1,6 +1,7 @@
 """Words and word shingles of Arrow text columns, hashed with numpy.
 
-A word is a run of bytes other than ASCII white space, with A-Z lower-cased.
+A word is a run of bytes other than ASCII white space, with A-Z lower-cased
+unless asked otherwise.
 All functions work on the UTF-8 buffers of a column, so a batch needs no
 Python loop over words.
 """
@@ -17,9 +18,11 @@ CHUNK_BYTES = 2_000_000
 
 _SPACES = b" \t\n\x0b\x0c\r"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_LETTER = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: A number for every byte, 0 for white space; the second table makes no difference between A-Z and a-z.
+CASED_LETTERS = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+CASED_LETTERS[list(_SPACES)] = 0
+_LETTER = CASED_LETTERS.copy()
 _LETTER[65:91] = _LETTER[97:123]
-_LETTER[list(_SPACES)] = 0
 _POWERS: dict[str, np.ndarray] = {}
 
 
@@ -40,6 +43,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"][:n], _POWERS["down"]
 
 
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every run of ``width`` consecutive word hashes, also across rows."""
+    n = max(0, len(words) - width + 1)
+    up, down = _powers(len(words) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)], dtype=np.uint64)))
+    return mix((sums[width:] - sums[:n]) * down[:n]) if n else np.zeros(0, np.uint64)
+
+
 def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, UTF-8 bytes, row offsets) of consecutive row ranges; null counts as empty."""
     column = column.cast(pa.large_string()).fill_null("")
@@ -55,15 +66,27 @@ def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word, position of each row's first word, with the total last)."""
-    values = _LETTER[data]
-    inside = values != 0
+def _word_starts(inside: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     start = inside.copy()
     start[1:] &= ~inside[:-1]
-    rows = offsets[:-1][offsets[:-1] < len(data)]
+    rows = offsets[:-1][offsets[:-1] < len(inside)]
     start[rows] |= inside[rows]
-    starts = np.flatnonzero(start)
+    return start
+
+
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word, and the byte after its last."""
+    inside = CASED_LETTERS[data] != 0
+    start = _word_starts(inside, offsets)
+    end = inside.copy()
+    end[:-1] &= ~inside[1:] | start[1:]
+    return np.flatnonzero(start), np.flatnonzero(end) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = _LETTER) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word, position of each row's first word, with the total last)."""
+    values = letters[data]
+    starts = np.flatnonzero(_word_starts(values != 0, offsets))
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     up, down = _powers(len(data))
