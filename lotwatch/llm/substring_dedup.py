@@ -73,14 +73,27 @@ class Sketch:
                 byte, bits = _byte_masks(places[times > 1])
                 self.twice[byte] |= bits
 
-    def merge(self, once: bytes, twice: bytes) -> None:
-        more = np.frombuffer(once, np.uint8)
-        self.twice |= np.frombuffer(twice, np.uint8) | (self.once & more)
-        self.once |= more
+    def merge(self, once: np.ndarray, twice: np.ndarray) -> None:
+        self.twice |= twice | (self.once & once)
+        self.once |= once
 
 
-def _unpack(value: bytes) -> bytes:
-    return pa.decompress(value, SLICE_BYTES, "zstd", asbytes=True)
+def pack_bits(bitmap: np.ndarray) -> bytes:
+    """The gaps between a bitmap's set bits, one byte each and one more per 255; the bitmap itself if that is no shorter."""
+    gaps = np.diff(np.flatnonzero(np.unpackbits(bitmap, bitorder="little")), prepend=0)
+    packed = np.full(len(gaps) + int((gaps // 255).sum()), 255, np.uint8)
+    packed[np.cumsum(gaps // 255 + 1) - 1] = gaps % 255
+    return min(packed.tobytes(), bitmap.tobytes(), key=len)
+
+
+def unpack_bits(packed: bytes, size: int) -> np.ndarray:
+    """The bitmap of ``size`` bytes that ``pack_bits`` was given."""
+    values = np.frombuffer(packed, np.uint8)
+    if len(values) == size:
+        return values
+    bits = np.zeros(size * 8, np.uint8)
+    bits[np.cumsum(values, dtype=np.int64)[values < 255]] = 1
+    return np.packbits(bits, bitorder="little")
 
 
 def _merge_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +102,7 @@ def _merge_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for row in batch.to_pylist():
             number = row["slice"]
-            merged.merge(_unpack(row["once"]), _unpack(row["twice"]))
+            merged.merge(unpack_bits(row["once"], SLICE_BYTES), unpack_bits(row["twice"], SLICE_BYTES))
     yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([merged.twice.tobytes()], pa.binary())], ["slice", "twice"])
 
 
@@ -106,7 +119,7 @@ def seen_twice(docs: DataFrame, width: int, bits: int) -> np.ndarray:
         for i in range(0, len(sketch.once), SLICE_BYTES):
             once, twice = sketch.once[i : i + SLICE_BYTES], sketch.twice[i : i + SLICE_BYTES]
             if once.any():
-                packed = [pa.array([pa.compress(part.tobytes(), "zstd", asbytes=True)], pa.binary()) for part in (once, twice)]
+                packed = [pa.array([pack_bits(part)], pa.binary()) for part in (once, twice)]
                 yield pa.RecordBatch.from_arrays([pa.array([i // SLICE_BYTES], pa.int32()), *packed], ["slice", "once", "twice"])
 
     parts = docs.select("text").mapInArrow(run, "slice int, once binary, twice binary")

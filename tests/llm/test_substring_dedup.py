@@ -5,7 +5,7 @@ import re
 import numpy as np
 
 from lotwatch.llm import substring_dedup
-from lotwatch.llm.substring_dedup import Sketch, documents_without_repeated_passages, remove_repeated_passages
+from lotwatch.llm.substring_dedup import Sketch, documents_without_repeated_passages, pack_bits, remove_repeated_passages, unpack_bits
 
 WORD = re.compile("[^\\x20\\x09-\\x0D]+")
 
@@ -56,13 +56,20 @@ def test_merged_sketches_count_like_one():
     for part in parts:
         one = Sketch(250)
         one.add(part)
-        merged.merge(one.once.tobytes(), one.twice.tobytes())
+        merged.merge(one.once, one.twice)
     whole.add(np.concatenate(parts))
     counts = np.bincount(np.concatenate(parts).astype(int), minlength=2000)
     assert (merged.twice == whole.twice).all()
     assert (np.unpackbits(merged.twice, bitorder="little") == (counts > 1)).all()
 
 
+def test_packed_bitmaps_come_back():
+    rng = np.random.default_rng(2)
+    for share in (0, 0.0005, 0.02, 0.3, 1):
+        bitmap = np.packbits(rng.random(8000) < share)
+        assert (unpack_bits(pack_bits(bitmap), 1000) == bitmap).all()
+
+
 def test_repeated_missing_ids_and_clashing_columns(spark):
     text = " ".join(map(str, range(20)))
     rows = [(1, text, "a", 7), (1, text, "b", 8), (None, text, "c", 9), (2, text + " tail", None, None)]
