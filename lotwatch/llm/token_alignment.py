@@ -29,10 +29,8 @@ from lotwatch.llm.words import text_chunks
 from lotwatch.sources.tables import read_table
 
 GROUPS_SCHEMA = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
-#: Tokens of one side handled at once when groups are read back.
-CHUNK_TOKENS = 500_000
-#: Links that a task sums up before it sorts them into its counts.
-LINKS_HELD = 4_000_000
+#: Text aligned at once; its token ends stay in the processor's cache.
+CHUNK_BYTES = 300_000
 
 
 class Spelling:
@@ -114,6 +112,27 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(values, pa.int32()))
 
 
+def aligned_batches(batches: Iterable[pa.RecordBatch], ranks_path: str, model_path: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``align_tokens``, within one task."""
+    (byte_level, a_spelling), (pieces, b_spelling) = load_byte_tokenizer(ranks_path), load_piece_tokenizer(model_path)
+    for batch in batches:
+        column = batch.column("text")
+        for first, data, offsets in text_chunks(column, CHUNK_BYTES):
+            texts = column.slice(first, len(offsets) - 1).to_pylist()
+            a_ids, b_ids = [], []
+            for i, text in enumerate(texts):
+                a = b = np.zeros(0, np.int64)
+                if text:
+                    spelt = b" " + data[offsets[i] : offsets[i + 1]].tobytes()
+                    a = byte_level.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
+                    b = np.array(pieces.encode(text), np.int64)
+                    if a_spelling.spell(a) != spelt or b_spelling.spell(b) != spelt:
+                        a = b = np.zeros(0, np.int64)
+                a_ids.append(a)
+                b_ids.append(b)
+            yield _groups(batch.column("doc_id").slice(first, len(texts)), a_ids, b_ids, a_spelling.sizes, b_spelling.sizes)
+
+
 def align_tokens(docs: DataFrame, ranks_path: str, model_path: str) -> DataFrame:
     """Tokens of every text by both tokenizers, cut into the smallest common groups.
 
@@ -125,27 +144,7 @@ def align_tokens(docs: DataFrame, ranks_path: str, model_path: str) -> DataFrame
     have empty lists. One row per row of ``docs``; other columns are left out.
     Both paths must be readable on every executor.
     """
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (byte_level, a_spelling), (pieces, b_spelling) = load_byte_tokenizer(ranks_path), load_piece_tokenizer(model_path)
-        for batch in batches:
-            column = batch.column("text")
-            for first, data, offsets in text_chunks(column):
-                texts = column.slice(first, len(offsets) - 1).to_pylist()
-                a_ids, b_ids = [], []
-                for i, text in enumerate(texts):
-                    a = b = np.zeros(0, np.int64)
-                    if text:
-                        spelt = b" " + data[offsets[i] : offsets[i + 1]].tobytes()
-                        a = byte_level.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
-                        b = np.array(pieces.encode(text), np.int64)
-                        if a_spelling.spell(a) != spelt or b_spelling.spell(b) != spelt:
-                            a = b = np.zeros(0, np.int64)
-                    a_ids.append(a)
-                    b_ids.append(b)
-                yield _groups(batch.column("doc_id").slice(first, len(texts)), a_ids, b_ids, a_spelling.sizes, b_spelling.sizes)
-
-    return docs.select("doc_id", "text").mapInArrow(run, GROUPS_SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: aligned_batches(batches, ranks_path, model_path), GROUPS_SCHEMA)
 
 
 def _groups(doc_id: pa.Array, a_ids: list[np.ndarray], b_ids: list[np.ndarray], a_bytes: np.ndarray, b_bytes: np.ndarray) -> pa.RecordBatch:
@@ -180,41 +179,6 @@ def _values(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return batch.column(name).flatten().to_numpy().astype(np.int64)
 
 
-def _links(batch: pa.RecordBatch) -> np.ndarray:
-    """The pair of tokens that end each group together, as ``a << 32 | b``."""
-    a, b = (_values(batch, f"{side}_ids")[np.cumsum(_values(batch, f"{side}_sizes")) - 1] for side in "ab")
-    return a << 32 | b
-
-
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """How often each pair of tokens ends together: ``a_id``, ``b_id``, ``links``.
-
-    One token of such a pair spells the end of the other, so the number of pairs
-    is bounded by the letters of both vocabularies, whatever the number of texts.
-    """
-
-    def merged(keys: np.ndarray, counts: np.ndarray, more: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        new, times = np.unique(np.concatenate(more), return_counts=True)
-        both, place = np.unique(np.concatenate((keys, new)), return_inverse=True)
-        sums = np.zeros(len(both), np.int64)
-        np.add.at(sums, place, np.concatenate((counts, times)))
-        return both, sums
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = counts = np.zeros(0, np.int64)
-        waiting: list[np.ndarray] = []
-        for part in _parts(batches):
-            waiting.append(_links(part))
-            if sum(map(len, waiting)) > LINKS_HELD:
-                (keys, counts), waiting = merged(keys, counts, waiting), []
-        if waiting:
-            keys, counts = merged(keys, counts, waiting)
-        yield pa.RecordBatch.from_arrays([pa.array(keys >> 32), pa.array(keys & 0xFFFFFFFF), pa.array(counts)], ["a_id", "b_id", "links"])
-
-    partial = aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(run, "a_id long, b_id long, links long")
-    return partial.groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
-
-
 def _cells(top: int) -> tuple[np.ndarray, np.ndarray]:
     """Decimal digits of all numbers up to ``top``, with room for a separator, and their lengths."""
     numbers = [b"%d" % i for i in range(top + 1)]
@@ -238,30 +202,44 @@ def _written_groups(part: pa.RecordBatch, cells: np.ndarray, lengths: np.ndarray
     return [text[start : max(start, end - 1)] for start, end in zip(ends[:-1], ends[1:], strict=True)]
 
 
-def document_token_alignment(spark: SparkSession, data_dir: str, ranks_path: str | None = None, model_path: str | None = None) -> DataFrame:
-    """Per document: its tokens, groups and links, and how usual its links are in the corpus."""
-    ranks_path, model_path = ranks_path or default_ranks_path(), model_path or default_model_path()
-    aligned = materialize(align_tokens(read_table(spark, data_dir, "documents"), ranks_path, model_path), "aligned_tokens")
-    # Bounded by both vocabularies, see link_counts.
-    counts = link_counts(aligned).toArrow()
-    a_id, b_id, links = (counts.column(name).to_numpy() for name in ("a_id", "b_id", "links"))
-    order = np.argsort(a_id << 32 | b_id)
-    most = np.zeros(int(b_id.max(initial=0)) + 1, np.int64)
-    np.maximum.at(most, b_id, links)
-    table = spark.sparkContext.broadcast(((a_id << 32 | b_id)[order], links[order], (links == most[b_id])[order]))
+def linked_tokens(docs: DataFrame, ranks_path: str, model_path: str) -> DataFrame:
+    """Aligned texts in short: tokens of both sides, ``links``, and a digest of the groups.
+
+    A link is the pair of tokens that end a group together, as ``a << 32 | b``.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, links, is_best = table.value
         cells, lengths = _cells(max(len(load_byte_tokenizer(ranks_path)[1].sizes), len(load_piece_tokenizer(model_path)[1].sizes)))
-        for part in _parts(batches):
-            at = np.searchsorted(keys, _links(part))
-            n_a, n_b, n_groups = (_row_sizes(part, name) for name in ("a_ids", "b_ids", "a_sizes"))
-            ends = np.r_[0, np.cumsum(n_groups)]
-            best, total = (np.diff(np.r_[0, np.cumsum(values[at])][ends]) for values in (is_best.astype(np.int64), links))
+        for part in aligned_batches(batches, ranks_path, model_path):
+            a, b = (_values(part, f"{side}_ids")[np.cumsum(_values(part, f"{side}_sizes")) - 1] for side in "ab")
+            links = pa.ListArray.from_arrays(part.column("a_sizes").offsets, pa.array(a << 32 | b))
             digests = [hashlib.sha256(text).hexdigest() if text else "" for text in _written_groups(part, cells, lengths)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), *map(pa.array, (n_a, n_b, n_groups, n_groups, best, total)), pa.array(digests, pa.string())],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"],
-            )
+            columns = [part.column("doc_id"), *(pa.array(_row_sizes(part, name)) for name in ("a_ids", "b_ids")), links, pa.array(digests, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "links", "groups_sha256"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_a long, n_b long, links array<long>, groups_sha256 string")
 
-    return aligned.mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+
+def document_token_alignment(spark: SparkSession, data_dir: str, ranks_path: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Per document: its tokens, groups and links, and how usual its links are in the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    linked = materialize(linked_tokens(docs, ranks_path or default_ranks_path(), model_path or default_model_path()), "linked_tokens")
+    # One token of a link spells the end of the other, so the letters of both
+    # vocabularies bound the number of different links, whatever the number of texts.
+    counts = linked.select(F.explode("links").alias("link")).groupBy("link").count().orderBy("link").toArrow()
+    link, count = (counts.column(name).to_numpy() for name in ("link", "count"))
+    most = np.zeros(int((link & 0xFFFFFFFF).max(initial=0)) + 1, np.int64)
+    np.maximum.at(most, link & 0xFFFFFFFF, count)
+    table = spark.sparkContext.broadcast((link, count, (count == most[link & 0xFFFFFFFF]).astype(np.int64)))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, *values = table.value
+        for batch in batches:
+            at = np.searchsorted(known, _values(batch, "links"))
+            ends = np.r_[0, np.cumsum(_row_sizes(batch, "links"))]
+            n_best, count_sum = (pa.array(np.diff(np.r_[0, np.cumsum(value[at])][ends])) for value in values[::-1])
+            n_links = pa.array(np.diff(ends))
+            columns = [*(batch.column(c) for c in ("doc_id", "n_a", "n_b")), n_links, n_links, n_best, count_sum, batch.column("groups_sha256")]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+
+    return linked.mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
