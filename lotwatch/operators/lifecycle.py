@@ -411,6 +411,16 @@ def refresh_delta(old_keys: DataFrame, new_keys: DataFrame, key: str = "internal
     )
 
 
+def changed_keys(old: DataFrame | None, new: DataFrame, key: str = "internal_id") -> DataFrame:
+    """The keys that only one of two versions of a table has, as ``added`` or ``removed``."""
+    fresh = new.select(key).distinct()
+    if old is None:
+        return fresh.withColumn("change", F.lit("added"))
+    stored = old.select(key).distinct()
+    added = fresh.join(stored, key, "left_anti").withColumn("change", F.lit("added"))
+    return added.unionByName(stored.join(fresh, key, "left_anti").withColumn("change", F.lit("removed")))
+
+
 def late_snapshot_status(calendar: DataFrame, high_water: dt.date) -> DataFrame:
     """Snapshots in arrival order, each applied or rejected as late.
 

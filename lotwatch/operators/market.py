@@ -16,7 +16,7 @@ from pyspark.sql import Window
 
 from lotwatch.functions.json_fields import json_integer_field, json_text_field
 from lotwatch.operators.lifecycle import calendar_of
-from lotwatch.settings import DEFAULT_SETTINGS, MarketSettings
+from lotwatch.settings import DEFAULT_SETTINGS, PLACEHOLDER_MILEAGES, MarketSettings
 
 
 def first_lifecycle_rows(lifecycle: DataFrame) -> DataFrame:
@@ -33,11 +33,13 @@ def with_premise_id(df: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ daily / weekly
 
 
-def daily_market_summary(obs: DataFrame, flow: DataFrame) -> DataFrame:
+def daily_market_summary(obs: DataFrame, flow: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Per date: distinct listings online, new, sold, mean and median price.
 
     Prices are each listing's lowest price that day. The median is exact
     (``percentile`` keeps per-value counts, so it aggregates partially).
+    ``dates`` lists the snapshot days, by default those of ``obs``; a day whose
+    rows all lack an id has nothing online.
     """
     per_id = obs.groupBy("snapshot_date", "id").agg(F.min("price").alias("price"))
     day = per_id.groupBy("snapshot_date").agg(
@@ -46,9 +48,10 @@ def daily_market_summary(obs: DataFrame, flow: DataFrame) -> DataFrame:
         F.percentile(F.col("price").cast("double"), 0.5).alias("median_price"),
     )
     f = flow.where(F.col("snapshot_date").isNotNull()).select("snapshot_date", F.col("added").alias("new"), "sold")
-    return day.join(f, "snapshot_date", "left").select(
+    every = day.select("snapshot_date") if dates is None else dates
+    return every.join(day, "snapshot_date", "left").join(f, "snapshot_date", "left").select(
         "snapshot_date",
-        "online",
+        F.coalesce("online", F.lit(0)).cast("long").alias("online"),
         F.coalesce("new", F.lit(0)).cast("long").alias("new"),
         F.coalesce("sold", F.lit(0)).cast("long").alias("sold"),
         "mean_price",
@@ -170,6 +173,33 @@ def dealer_pricing_position(
     )
 
 
+def seller_response_to_cuts(offers: DataFrame, cuts: DataFrame, premises: DataFrame) -> DataFrame:
+    """Per seller: days until listings are first cut in price, and until they sell.
+
+    ``offers`` has one row per listing; ``cuts`` are price events, of which only
+    cuts on or after the listing's addition count. ``correlation``, the same on
+    every row, compares both means over the sellers that have both, each weighing
+    the same: above 0, sellers who cut sooner sell faster.
+    """
+    listings = offers.where(F.col("premise_id").isNotNull()).select("id", "premise_id", "date_added", "date_sold")
+    fallen = cuts.where(F.col("new_price") < F.col("old_price")).select("id", "change_date")
+    first = fallen.join(listings.select("id", "date_added"), "id").where(F.col("change_date") >= F.col("date_added"))
+    first = first.groupBy("id").agg(F.min("change_date").alias("first_cut"))
+    days_to = {c: F.datediff(c, "date_added").cast("double") for c in ("first_cut", "date_sold")}
+    sellers = listings.join(first, "id", "left").groupBy("premise_id").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count("first_cut").alias("cut_listings"), F.avg(days_to["first_cut"]).alias("avg_days_to_first_cut"),
+        F.count("date_sold").alias("sold"), F.avg(days_to["date_sold"]).alias("avg_days_to_sale"),
+    )
+    out = premises.select("premise_id").join(sellers, "premise_id", "left").na.fill(0, ["listings", "cut_listings", "sold"])
+    means = F.col("avg_days_to_first_cut"), F.col("avg_days_to_sale")
+    both = out.where(means[0].isNotNull() & means[1].isNotNull())
+    # Means that never vary correlate with nothing; one seller is such a case.
+    varies = (F.min(means[0]) < F.max(means[0])) & (F.min(means[1]) < F.max(means[1]))
+    overall = both.agg(F.when(varies, F.corr(*means)).alias("correlation"))
+    return out.crossJoin(F.broadcast(overall))
+
+
 # ------------------------------------------------------------ time on market
 
 
@@ -330,7 +360,7 @@ def near_duplicate_listings(lifecycle: DataFrame, obs: DataFrame) -> DataFrame:
         & F.col("model").isNotNull()
         & F.col("manufacturing_date").isNotNull()
         & (F.col("mileage") > 0)
-        & (F.col("mileage") < 9_999_999)
+        & ~F.col("mileage").isin(*PLACEHOLDER_MILEAGES)
     ).withColumn(
         "vehicle_key",
         F.sha2(

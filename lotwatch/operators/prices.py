@@ -69,10 +69,16 @@ def price_changes(
     return _as_event(j.withColumn("change_date", F.lit(change_date)))
 
 
-def price_history_all_pairs(obs: DataFrame, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Events between every pair of consecutive calendar dates of the span."""
+def price_history_all_pairs(
+    obs: DataFrame, settings: MarketSettings = DEFAULT_SETTINGS, dates: DataFrame | None = None
+) -> DataFrame:
+    """Events between every pair of consecutive calendar dates of the span.
+
+    ``dates`` lists the days with a snapshot. A day whose rows all lack an id is
+    one of them, though ``obs`` doesn't show it; by default, the days of ``obs``.
+    """
     daily = daily_prices(obs)
-    cal = calendar_of(presence(obs)).select("snapshot_date", "prev_date")
+    cal = calendar_of(presence(obs) if dates is None else dates).select("snapshot_date", "prev_date")
     cur = daily.join(F.broadcast(cal), "snapshot_date").where(F.col("prev_date").isNotNull())
     prev = daily.select(
         "id", F.col("snapshot_date").alias("prev_date"), F.col("price").alias("old_price")
@@ -84,13 +90,16 @@ def price_history_all_pairs(obs: DataFrame, settings: MarketSettings = DEFAULT_S
     )
 
 
-def latest_pair_changes(obs: DataFrame, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
+def latest_pair_changes(
+    obs: DataFrame, settings: MarketSettings = DEFAULT_SETTINGS, dates: DataFrame | None = None
+) -> DataFrame:
     """Events between the two newest calendar dates, dated with the newer.
 
     The two dates come from the small calendar; only their rows are compared,
-    and with fewer than two dates there is nothing.
+    and with fewer than two dates there is nothing. ``dates`` as in
+    :func:`price_history_all_pairs`.
     """
-    cal = calendar_of(obs)
+    cal = calendar_of(obs if dates is None else dates)
     ranked = cal.select(
         "snapshot_date", F.row_number().over(Window.orderBy(F.desc("snapshot_date"))).alias("_rank")
     ).where(F.col("_rank") <= 2)

@@ -17,7 +17,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from lotwatch.operators import prepare as pp
 from lotwatch.operators import prices as pr
 from lotwatch.operators import quality as qc
 from lotwatch.operators import segments as sg
-from lotwatch.operators.lifecycle import refresh_delta
+from lotwatch.operators.lifecycle import changed_keys
 from lotwatch.operators.standardize import standardize_listings
 from lotwatch.plans.store import LifecycleStore, delivered_snapshots
 from lotwatch.settings import DEFAULT_SETTINGS, MarketSettings, as_of_date
@@ -76,22 +78,33 @@ def publish_report(table: VersionedTable, candidate: DataFrame) -> tuple[bool, D
 
 
 def replace_listings(table: VersionedTable, fresh: DataFrame, settings: MarketSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Replace the listings table in full and return it; log its changed keys and failed checks."""
-    previous = table.read()
-    table.commit({"data": fresh})
+    """Replace the listings table in full and return it; report its changed keys and failed checks.
+
+    The keys added and removed are stored with the new version, as its part ``changes``.
+    """
+    table.commit({"data": fresh, "changes": changed_keys(table.read(), fresh)})
     current = table.read()
-    delta = refresh_delta(current.limit(0) if previous is None else previous, current).first()
-    log.info("listings refresh: %d keys added, %d removed", delta["added"], delta["removed"])
+    changes = dict(table.read("changes").groupBy("change").count().collect())
+    log.warning("listings refresh: %d keys added, %d removed", changes.get("added", 0), changes.get("removed", 0))
     for r in qc.listings_quality_checks(current, settings).where("violations > 0").collect():
         log.warning("listings check %s (%s): %d", r["check"], r["severity"], r["violations"])
     return current
 
 
+def attempt(read: Callable[[], Any], otherwise: Any = None) -> Any:
+    """What ``read`` gives, or ``otherwise`` when a table that it needs cannot be read."""
+    try:
+        return read()
+    except Exception as failure:  # whatever is wrong with a table, the run is still recorded
+        log.error("left out of the run statistics: %s", failure)
+        return otherwise
+
+
 def status_row(df: DataFrame | None) -> tuple[int | None, int | None, int | None]:
     if df is None:
         return None, None, None
-    r = qc.status_counts(df).first()
-    return r["total"], r["active"], r["sold"]
+    r = attempt(lambda: qc.status_counts(df).first())
+    return (None, None, None) if r is None else (r["total"], r["active"], r["sold"])
 
 
 def run_statistics_row(
@@ -113,8 +126,8 @@ def run_statistics_row(
     st, sa, ss = status_row(listings)
     changes = 0
     if history is not None and newest_date is not None:
-        changes = history.where(F.col("change_date") == F.lit(newest_date)).count()
-    groups = report.count() if report is not None else None
+        changes = attempt(lambda: history.where(F.col("change_date") == F.lit(newest_date)).count(), 0)
+    groups = attempt(report.count) if report is not None else None
     row = (run_date, mt, ma, ms, st, sa, ss, snapshots_processed, changes, groups, status, steps_run,
            float(duration_seconds), errors)
     return spark.createDataFrame([row], RUN_STATS_SCHEMA)
@@ -219,7 +232,7 @@ class DailyRun:
         def track():
             nonlocal appended
             obs = observations(snapshots)
-            candidates = pr.latest_pair_changes(obs, self.settings)
+            candidates = pr.latest_pair_changes(obs, self.settings, delivered_snapshots(snapshots))
             # Fixed before the append, after which none of them would be unrecorded.
             work_root(self.spark)
             appended = pr.unrecorded_price_changes(candidates, self.history()).checkpoint()
@@ -246,16 +259,16 @@ class DailyRun:
         step("analytics", analytics)
 
         failed = [r for r in results if r.status != "ok"]
-        newest = delivered_snapshots(snapshots).agg(F.max("snapshot_date")).first()[0]
+        newest = attempt(lambda: delivered_snapshots(snapshots).agg(F.max("snapshot_date")).first()[0])
         stats = run_statistics_row(
             self.spark,
             run_date,
-            self._safe(self.store.lifecycle),
-            self._safe(self.listings_table.read),
+            attempt(self.store.lifecycle),
+            attempt(self.listings_table.read),
             processed,
             appended,
             newest,
-            self._safe(self.report_table.read),
+            attempt(self.report_table.read),
             "failed" if failed else "success",
             ",".join(r.step for r in results),
             time.monotonic() - started,
@@ -271,13 +284,6 @@ class DailyRun:
             a.select(*cols)
         ).isEmpty()
 
-    @staticmethod
-    def _safe(fn):
-        try:
-            return fn()
-        except Exception:
-            return None
-
 
 def results_frame(spark: SparkSession, results: list[StepResult]) -> DataFrame:
     return spark.createDataFrame(

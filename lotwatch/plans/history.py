@@ -27,6 +27,7 @@ from lotwatch.operators import lifecycle as lc
 from lotwatch.operators import prepare as pp
 from lotwatch.operators import segments as sg
 from lotwatch.settings import DEFAULT_SETTINGS, MarketSettings
+from lotwatch.sources.storage import work_root
 
 DAY = "snapshot_date"
 
@@ -77,6 +78,33 @@ def history_by_day(history: DataFrame, first_day: dt.date, last_day: dt.date) ->
     )
 
 
+def prepared_by_day(
+    listings: DataFrame, obs: DataFrame, first_day: dt.date, last_day: dt.date, settings: MarketSettings, dates: DataFrame | None
+) -> DataFrame:
+    """The prepared rows behind the report of each snapshot day of the range."""
+    base = pp.filter_market_scope(pp.dedupe_latest(pp.coerce_types(listings)), settings).drop("date_sold")
+    days = last_sighting_by_day(obs, first_day, last_day)
+    # One row per snapshot day: small, so broadcast.
+    calendar = lc.calendar_of(obs if dates is None else dates).select(F.col("snapshot_date").alias(DAY))
+    p = base.join(days.join(F.broadcast(calendar), DAY, "left_semi"), "id")
+    run = F.date_add(F.col(DAY), 1)
+    sold = F.col("date_sold_valid").isNotNull()
+    p = (
+        p.withColumn("days_on_market", F.when(sold, F.datediff("date_sold_valid", "date_added")).cast("int"))
+        .withColumn("days_on_sale_now", F.when(~sold, F.datediff(run, F.col("date_added"))).cast("int"))
+        .withColumn("in_cohort", F.col("date_added") >= F.date_sub(run, settings.liquidity_days))
+    )
+    return pp.mileage_bands(p)
+
+
+def _report_of(p: DataFrame, history: DataFrame, first_day: dt.date, last_day: dt.date, settings: MarketSettings) -> DataFrame:
+    sold = p.where(F.col("date_sold_valid").isNotNull())
+    h = history.join(sold.select("id").distinct(), "id", "left_semi")
+    drops = history_by_day(h, first_day, last_day).join(sold.select("id", DAY), ["id", DAY], "left_semi")
+    metrics = sg.segment_metrics(p, drops, None, settings, by=[DAY])
+    return sg.finish_report(metrics, None, settings).select(DAY, *[c for c in sg.REPORT_COLUMNS if c != DAY])
+
+
 def segment_report_history(
     listings: DataFrame,
     obs: DataFrame,
@@ -84,30 +112,54 @@ def segment_report_history(
     first_day: dt.date,
     last_day: dt.date,
     settings: MarketSettings = DEFAULT_SETTINGS,
+    dates: DataFrame | None = None,
 ) -> DataFrame:
-    """One report row per report day D and segment, as published on D + 1.
+    """One report row per snapshot day D of the range and segment, as published on D + 1.
 
     ``listings`` is the standardized lifecycle over all snapshots, ``obs`` the
     dated observations and ``history`` the stored log plus span events (with
     ``source``). Day D sees only snapshots and events dated on or before D.
+    ``dates`` lists the snapshot days, by default those of ``obs``.
     """
-    base = pp.filter_market_scope(pp.dedupe_latest(pp.coerce_types(listings)), settings).drop("date_sold")
-    days = last_sighting_by_day(obs, first_day, last_day)
-    p = base.join(days, "id")
-    run = F.date_add(F.col(DAY), 1)
-    sold = F.col("date_sold_valid").isNotNull()
-    p = (
-        p.withColumn("days_on_market", F.when(sold, F.datediff("date_sold_valid", "date_added")).cast("int"))
-        .withColumn("days_on_sale_now", F.when(~sold, F.datediff(run, F.col("date_added"))).cast("int"))
-        .withColumn("in_cohort", F.col("date_added") >= F.date_sub(run, settings.liquidity_days))
-    )
-    p = pp.mileage_bands(p)
-    sold_ids = p.where(sold).select("id").distinct()
-    h = history.join(sold_ids, "id", "left_semi")
-    drops = history_by_day(h, first_day, last_day).join(p.where(sold).select("id", DAY), ["id", DAY], "left_semi")
-    metrics = sg.segment_metrics(p, drops, None, settings, by=[DAY])
-    return sg.finish_report(metrics, None, settings).select(DAY, *[c for c in sg.REPORT_COLUMNS if c != DAY])
+    p = prepared_by_day(listings, obs, first_day, last_day, settings, dates)
+    return _report_of(p, history, first_day, last_day, settings)
+
 
+def report_backtest(
+    listings: DataFrame,
+    obs: DataFrame,
+    history: DataFrame,
+    first_day: dt.date,
+    last_day: dt.date,
+    settings: MarketSettings = DEFAULT_SETTINGS,
+    dates: DataFrame | None = None,
+    horizon_days: int = 14,
+) -> DataFrame:
+    """How many cars on sale sold within ``horizon_days``, by what the report of the day said.
+
+    Cars unsold on a snapshot day are grouped by the risk level of their segment
+    and by whether they were priced at most as recommended, both from that day's
+    report, which later snapshots cannot change. The outcome is the one known
+    ``horizon_days`` later: a car that left and came back by then counts as unsold.
+    """
+    work_root(obs.sparkSession)
+    # The report and the cars it is tested on come from the same rows.
+    p = prepared_by_day(listings, obs, first_day, last_day, settings, dates).checkpoint()
+    segment = F.struct(*settings.segment_key).alias("_segment")
+    report = _report_of(p, history, first_day, last_day, settings).select(DAY, segment, "risk_level", "recommended_price")
+    horizon = dt.timedelta(days=horizon_days)
+    later = last_sighting_by_day(obs, first_day + horizon, last_day + horizon)
+    sold = later.where(F.col("date_sold_valid").isNotNull()).select("id", F.date_sub(DAY, horizon_days).alias(DAY), F.lit(1).alias("_sold"))
+    position = (
+        F.when(F.col("recommended_price") == 0, "none")
+        .when(F.col("price") <= F.col("recommended_price"), "at_or_below").otherwise("above")
+    )
+    cars = p.where(F.col("date_sold_valid").isNull()).select("id", DAY, "price", segment)
+    cars = cars.join(report, [DAY, "_segment"]).join(sold, ["id", DAY], "left")
+    groups = cars.groupBy(DAY, "risk_level", position.alias("price_position"))
+    return groups.agg(F.count(F.lit(1)).alias("listings"), F.count("_sold").alias(f"sold_{horizon_days}d")).withColumn(
+        "sold_share", F.col(f"sold_{horizon_days}d") / F.col("listings")
+    )
 
 
 def report_changes(

@@ -22,7 +22,7 @@ from lotwatch.operators.standardize import standardize_listings
 from lotwatch.settings import DEFAULT_SETTINGS, MarketSettings, as_of_date
 from lotwatch.sources import tables as tb
 from lotwatch.sources.snapshots import observations
-from lotwatch.sources.storage import work_root
+from lotwatch.sources.storage import new_run_folder, work_root
 
 
 @dataclass
@@ -52,6 +52,10 @@ class Inputs:
     def premises(self) -> DataFrame:
         return tb.read_table(self.spark, self.data_dir, tb.PREMISES)
 
+    @cached_property
+    def vins(self) -> DataFrame:
+        return tb.read_table(self.spark, self.data_dir, tb.VINS)
+
     # ---- derived frames (lazy plans)
     @cached_property
     def obs(self) -> DataFrame:
@@ -69,6 +73,22 @@ class Inputs:
         """
         return lc.lifecycle_backfill(self.obs)
 
+    @cached_property
+    def merged_lifecycle(self) -> DataFrame:
+        """The stored state with every pending snapshot applied, read back from a fresh store."""
+        from lotwatch.plans.store import LifecycleStore
+
+        store = LifecycleStore(self.spark, new_run_folder(self.spark, "lifecycle"))
+        store.seed(self.state)
+        return store.apply_pending(self.snapshots, self.calendar, dt.datetime.now().replace(microsecond=0)).lifecycle
+
+    @cached_property
+    def dates(self) -> DataFrame:
+        """Every day with a dated snapshot, also one whose rows all lack an id."""
+        from lotwatch.plans.store import delivered_snapshots
+
+        return delivered_snapshots(self.snapshots).select("snapshot_date").distinct()
+
     @cached_property
     def listings(self) -> DataFrame:
         return standardize_listings(self.lifecycle)
@@ -77,7 +97,7 @@ class Inputs:
     def events(self) -> DataFrame:
         """Price events of the whole span, materialized once like the lifecycle."""
         work_root(self.spark)
-        return pr.price_history_all_pairs(self.obs, self.settings).checkpoint()
+        return pr.price_history_all_pairs(self.obs, self.settings, self.dates).checkpoint()
 
     def prepared(self, run_date: dt.date | None = None) -> DataFrame:
         return pp.prepared_rows(self.listings, run_date or self.run_date, self.settings)

@@ -189,7 +189,9 @@ def standardize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     from lotwatch.sources.storage import VersionedTable
 
     inp = Inputs(spark, data_dir)
-    return replace_listings(VersionedTable(spark, new_run_folder(spark, "listings")), inp.listings, inp.settings)
+    table = VersionedTable(spark, new_run_folder(spark, "listings"))
+    table.commit({"data": st.standardize_listings(inp.state)})
+    return replace_listings(table, inp.listings, inp.settings)
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +273,7 @@ def track_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     path = _history_table(spark, inp)
     run_folder = new_run_folder(spark, "price_tracking")
-    candidates = pr.latest_pair_changes(inp.obs, inp.settings)
+    candidates = pr.latest_pair_changes(inp.obs, inp.settings, inp.dates)
     todo = pr.unrecorded_price_changes(candidates, _stored_history(spark, inp, path))
     todo.write.parquet(f"{run_folder}/appended")
     appended = spark.read.parquet(f"{run_folder}/appended")
@@ -552,7 +554,7 @@ def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "segment_report")
     report = segment_report_frame(inp)
     passed, current = publish(VersionedTable(spark, f"{folder}/report"), report)
-    changes = pr.unrecorded_price_changes(pr.latest_pair_changes(inp.obs, inp.settings), inp.price_log)
+    changes = pr.unrecorded_price_changes(inp.events.where(F.col("change_date") == F.lit(inp.newest_date)), inp.price_log)
     row = run_statistics_row(
         spark, inp.run_date, inp.lifecycle, inp.lifecycle, len(inp.dated_snapshots), changes, inp.newest_date, current,
         "success" if passed else "failed", "analytics", time.monotonic() - started, None if passed else "the report is not valid",
@@ -590,7 +592,7 @@ def approx_segment_price_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return mk.daily_market_summary(inp.obs, lc.snapshot_flow_counts(inp.obs))
+    return mk.daily_market_summary(inp.obs, lc.snapshot_flow_counts(inp.obs), inp.dates)
 
 
 def weekly_make_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -667,30 +669,43 @@ def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from lotwatch.sources.storage import VersionedTable
 
     table = VersionedTable(spark, new_run_folder(spark, "segment_report"))
-    _, current = publish(table, segment_report_frame(Inputs(spark, data_dir)))
-    return current.select(*SEG, "recommended_price", "risk_score", "snapshot_date")
+    report = segment_report_frame(Inputs(spark, data_dir))
+    _, current = publish(table, report)
+    return (report.limit(0) if current is None else current).select(*SEG, "recommended_price", "risk_score", "snapshot_date")
 
 
 def run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One appended statistics row for a backfill-based daily run."""
-    from lotwatch.plans.daily_run import run_statistics_row
+    """One appended statistics row for a backfill-based daily run.
+
+    Tables that cannot be read leave their figures empty, and the run counts as
+    failed. Without readable snapshots the delivery calendar gives the run date.
+    """
+    from lotwatch.plans.daily_run import attempt, run_statistics_row
 
     inp = Inputs(spark, data_dir)
     folder = new_run_folder(spark, "run_stats")
-    history = pr.unrecorded_price_changes(pr.latest_pair_changes(inp.obs, inp.settings), inp.price_log)
+    newest = attempt(lambda: inp.newest_date)
+    delivered = newest or attempt(lambda: inp.calendar.agg(F.max("snapshot_date")).first()[0])
+    figures = {
+        "lifecycle": attempt(lambda: inp.lifecycle),
+        "listings": attempt(lambda: inp.listings),
+        "price changes": attempt(lambda: pr.unrecorded_price_changes(pr.latest_pair_changes(inp.obs, inp.settings, inp.dates), inp.price_log)),
+        "report": attempt(lambda: segment_report_frame(inp)),
+    }
+    missing = [name for name, figure in figures.items() if figure is None]
     row = run_statistics_row(
         spark,
-        inp.run_date,
-        inp.lifecycle,
-        inp.listings,
-        len(inp.dated_snapshots),
-        history,
-        inp.newest_date,
-        segment_report_frame(inp),
-        "success",
+        delivered + dt.timedelta(days=1) if delivered else None,
+        figures["lifecycle"],
+        figures["listings"],
+        len(inp.dated_snapshots) if newest else None,
+        figures["price changes"],
+        newest,
+        figures["report"],
+        "failed" if missing else "success",
         "merge,transform,price_tracking,analytics",
         0.0,
-        None,
+        f"not available: {', '.join(missing)}" if missing else None,
     )
     append_rows(row, f"{folder}/run_stats")
     return spark.read.parquet(f"{folder}/run_stats").select(
@@ -749,7 +764,7 @@ def segment_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     inp = Inputs(spark, data_dir)
     last = inp.newest_date
-    return history_job(inp.listings, inp.obs, _history(inp), last.replace(day=1), last, inp.settings)
+    return history_job(inp.listings, inp.obs, _history(inp), last.replace(day=1), last, inp.settings, inp.dates)
 
 
 def segment_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:

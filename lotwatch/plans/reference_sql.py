@@ -108,10 +108,11 @@ prepared AS (
 # All-pairs price events: lowest price per id and day against the previous calendar day.
 _EVENTS = """,
 dp AS (SELECT id, snapshot_date AS d, min(price) AS p FROM seen WHERE price IS NOT NULL GROUP BY 1, 2),
+days AS (SELECT d, lag(d) OVER (ORDER BY d) AS pd FROM (SELECT DISTINCT snapshot_date AS d FROM dated)),
 events AS (
   SELECT a.id, CAST(b.p AS DECIMAL(18,2)) AS old_price, CAST(a.p AS DECIMAL(18,2)) AS new_price,
          a.d AS change_date
-  FROM dp a JOIN cal c ON a.d = c.d JOIN dp b ON b.id = a.id AND b.d = c.pd
+  FROM dp a JOIN days c ON a.d = c.d JOIN dp b ON b.id = a.id AND b.d = c.pd
   WHERE a.p <> b.p AND abs(a.p - b.p) >= 1000
 )"""
 
@@ -642,6 +643,28 @@ FROM regional r JOIN national n
 WHERE n.national_mean > 0"""
 )
 
+# Every car on sale against every sale of the same make, model, fuel and gearbox.
+COMPARABLE_SALES = (
+    "WITH"
+    + _PREPARED
+    + """,
+cars AS (SELECT * FROM prepared WHERE mileage IS NOT NULL AND mileage NOT IN (-1, 9999999)),
+ranked AS (
+  SELECT u.id, s.id AS sold_id, s.date_sold_valid AS date_sold, s.mileage - u.mileage AS mileage_diff,
+         row_number() OVER (
+           PARTITION BY u.id ORDER BY abs(s.mileage - u.mileage), s.date_sold_valid DESC, s.id
+         ) AS rank
+  FROM cars u JOIN cars s
+    ON u.manufacturer = s.manufacturer AND u.model = s.model AND u.fuel = s.fuel AND u.gearbox = s.gearbox
+   AND abs(u.model_year - s.model_year) <= 1
+  WHERE u.date_sold_valid IS NULL AND s.date_sold_valid IS NOT NULL
+),
+day_price AS (SELECT id, snapshot_date, min(price) AS price FROM seen WHERE price IS NOT NULL GROUP BY ALL),
+last_price AS (SELECT id, arg_max(price, snapshot_date)::DOUBLE AS last_price FROM day_price GROUP BY id)
+SELECT r.id, r.rank, r.sold_id, r.date_sold, r.mileage_diff, p.last_price
+FROM ranked r LEFT JOIN last_price p ON p.id = r.sold_id
+WHERE r.rank <= 5"""
+)
 
 REFERENCE_SQL: dict[str, str] = {
     "snapshot_scan": SNAPSHOT_SCAN,
@@ -675,4 +698,5 @@ REFERENCE_SQL: dict[str, str] = {
     "stock_age_profile": STOCK_AGE_PROFILE,
     "model_year_depreciation": MODEL_YEAR_DEPRECIATION,
     "region_price_index": REGION_PRICE_INDEX,
+    "comparable_sales": COMPARABLE_SALES,
 }

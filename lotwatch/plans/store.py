@@ -43,9 +43,11 @@ def delivered_snapshots(raw_snapshots: DataFrame) -> DataFrame:
 
 
 class LifecycleStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """``keep`` limits the versions that stay readable, see :class:`VersionedTable`."""
+
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
         self.spark = spark
-        self.table = VersionedTable(spark, root)
+        self.table = VersionedTable(spark, root, keep)
 
     def lifecycle(self) -> DataFrame | None:
         return self.table.read("lifecycle")

@@ -20,6 +20,9 @@ SEGMENT_KEY: tuple[str, ...] = (
     "mileage_band",
 )
 
+#: Mileages entered instead of an unknown one.
+PLACEHOLDER_MILEAGES = (-1, 9_999_999)
+
 # Mileage bands in km: (exclusive upper bound, band name), lowest first.
 # Values at or above the last bound are "over_300k"; a missing value is "unknown".
 MILEAGE_BANDS: tuple[tuple[int, str], ...] = (

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _MARKER_DIR = "_committed"
+_RESTORED_DIR = "_restored"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -70,6 +71,9 @@ class _Fs:
     def touch(self, p) -> None:
         self.fs.create(p, True).close()
 
+    def remove(self, p) -> None:
+        self.fs.delete(p, True)
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     return _Fs(spark, path).exists()
@@ -80,20 +84,52 @@ class VersionedTable:
 
     One version may hold several parts (for example a lifecycle and its
     ledger), committed together by the single marker.
+
+    With ``keep``, only so many newest versions stay, which gives readers of an
+    older one until then to finish. An object only removes versions that it wrote
+    itself; those of earlier runs are listed by :meth:`expired_versions`.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep = keep
         self._fs = _Fs(spark, self.root)
+        self._written: set[int] = set()
 
     def committed_versions(self) -> list[int]:
         names = self._fs.list_names(self._fs.child(_MARKER_DIR))
         return sorted(int(n) for n in names if n.isdigit())
 
     def latest_version(self) -> int | None:
+        """The version that readers get: the newest, unless an older one was restored since."""
+        versions = self.committed_versions()
+        if not versions:
+            return None
+        restored = sorted(n for n in self._fs.list_names(self._fs.child(_RESTORED_DIR)) if n.startswith(f"{versions[-1]:08d}-"))
+        return int(restored[-1].rsplit("-", 1)[1]) if restored else versions[-1]
+
+    def restore(self, version: int) -> None:
+        """Make an older committed version the current one, until the next is committed."""
         versions = self.committed_versions()
-        return versions[-1] if versions else None
+        if version not in versions:
+            raise ValueError(f"version {version} of {self.root} is not there; committed are {versions}")
+        done = len(self._fs.list_names(self._fs.child(_RESTORED_DIR)))
+        self._fs.touch(self._fs.child(f"{_RESTORED_DIR}/{versions[-1]:08d}-{done:08d}-{version:08d}"))
+
+    def expired_versions(self) -> list[int]:
+        """Committed versions beyond the ``keep`` newest; never the current one."""
+        old = self.committed_versions()[: -self.keep] if self.keep else []
+        current = self.latest_version()
+        return [v for v in old if v != current]
+
+    def _remove_expired(self) -> None:
+        for version in self.expired_versions():
+            if version in self._written:
+                # Without its marker no reader finds the version any more.
+                self._fs.remove(self._fs.child(f"{_MARKER_DIR}/{version:08d}"))
+                self._fs.remove(self._fs.child(f"v={version:08d}"))
+                self._written.discard(version)
 
     def _next_version(self) -> int:
         used = [
@@ -119,6 +155,7 @@ class VersionedTable:
     def stage(self, parts: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> int:
         """Write all parts into a new, not yet visible version."""
         version = self._next_version()
+        self._written.add(version)
         partition_by = partition_by or {}
         for part, df in parts.items():
             writer = df.write.mode("errorifexists")
@@ -135,8 +172,9 @@ class VersionedTable:
         return self.read_staged(self._next_version() - 1, part)
 
     def promote(self, version: int) -> None:
-        """Make a staged version the current one by writing its marker."""
+        """Make a staged version the current one by writing its marker, then drop expired ones."""
         self._fs.touch(self._fs.child(f"{_MARKER_DIR}/{version:08d}"))
+        self._remove_expired()
 
     def commit(self, parts: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> int:
         """Write all parts into a new version, then publish it with one marker."""

@@ -16,6 +16,7 @@ STATE = "listing_state"
 PRICE_LOG = "price_log"
 PREMISES = "premises"
 SCHEDULE = "delivery_schedule"
+VINS = "listing_vins"
 
 #: What Spark raises when files of a table are missing or damaged.
 READ_FAILURES = (PySparkException, Py4JJavaError)

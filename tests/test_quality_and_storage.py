@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwatch.operators import quality as qc
+from lotwatch.operators.lifecycle import lifecycle_spans
+from lotwatch.plans import queries
 from lotwatch.plans.daily_run import publish_report
+from lotwatch.plans.inputs import Inputs
 from lotwatch.sources.storage import VersionedTable, append_rows, new_run_folder
 
 D = dt.date
@@ -91,24 +94,24 @@ def test_append_creates_table_and_skips_empty_input(spark):
     assert spark.read.parquet(path).count() == 2
 
 
-def test_report_plan_has_no_python_and_few_exchanges(spark, sf001):
-    from lotwatch.plans import queries
+def formatted_plan(df):
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
 
-    df = queries.segment_report(spark, sf001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "PushedFilters" in df._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    )
 
+def unpublished_report(spark, data_dir):
+    """The plan of the report itself; the published one is only a table to read."""
+    return queries.segment_report_frame(Inputs(spark, data_dir))
 
-@pytest.mark.parametrize("job", ["segment_report", "dealer_pricing_position", "price_cut_effect"])
-def test_report_plans_read_the_folded_lifecycle_not_the_snapshots(spark, sf001, job):
-    """Branches read the lifecycle and event checkpoints; none refolds the snapshots."""
-    from lotwatch.plans import queries
 
-    df = getattr(queries, job)(spark, sf001)
-    formatted = df._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    )
-    assert "listing_snapshots" not in formatted
+def test_snapshot_scan_reads_few_columns_and_filters_early(spark, sf001):
+    plan = formatted_plan(lifecycle_spans(Inputs(spark, sf001).obs))
+    assert "PushedFilters: [IsNotNull(id)" in plan and "equipment" not in plan and "user_data" not in plan
+
+
+@pytest.mark.parametrize("job", [unpublished_report, queries.dealer_pricing_position, queries.price_cut_effect])
+def test_report_plans_read_the_folded_lifecycle_without_python(spark, sf001, job):
+    """Branches read the lifecycle and event checkpoints; none refolds the snapshots."""
+    plan = formatted_plan(job(spark, sf001))
+    assert "ExistingRDD" in plan and "listing_snapshots" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
