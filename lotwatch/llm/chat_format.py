@@ -17,35 +17,83 @@ from pyspark.sql import functions as F
 from lotwatch.llm.staging import materialize
 
 KEY = ["conv_id", "call_id"]
-TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict}
+TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
+#: Levels of lists and objects in a call's arguments; deeper ones are kept as text.
+MOST_LEVELS = 100
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys, no spare white space and plain Unicode."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no spare white space and plain Unicode.
+
+    Half of a surrogate pair has no place in plain text; such values are escaped.
+    """
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return text if text.isascii() or not any("\ud800" <= c <= "\udfff" for c in text) else json.dumps(value, sort_keys=True, separators=(",", ":"))
+
+
+def _no_number(name: str) -> None:
+    raise ValueError(f"{name} is not a JSON number")
+
+
+def _too_deep(value: object) -> bool:
+    """Whether lists and objects are nested more than MOST_LEVELS deep."""
+    level = [value]
+    for _ in range(MOST_LEVELS + 1):
+        level = [x for v in level if isinstance(v, (dict, list)) for x in (v.values() if isinstance(v, dict) else v)]
+    return bool(level)
+
+
+def parse_arguments(arguments: str | None) -> tuple[object, str | None]:
+    """The value that JSON text stands for, or the text itself and what is wrong with it."""
+    try:
+        given = json.loads(arguments or "", parse_constant=_no_number)
+    except ValueError:
+        return arguments, "arguments are not JSON"
+    except RecursionError:
+        return arguments, "arguments are nested too deeply"
+    return (arguments, "arguments are nested too deeply") if _too_deep(given) else (given, None)
+
+
+def _fits(value: object, kind: str) -> bool:
+    return isinstance(value, TYPES.get(kind, object)) and not (isinstance(value, bool) and kind in ("integer", "number"))
+
+
+def violation(value: object, schema: Mapping, name: str = "arguments") -> str | None:
+    """The first way in which a value breaks its schema, or None.
+
+    Checks ``type`` (a name or several), ``enum``, ``required``, ``properties``
+    and ``items``, at every level. Where an object's properties are listed, no
+    others may occur.
+    """
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_fits(value, kind) for kind in kinds):
+        return f"{name} is not of type {' or '.join(kinds)}"
+    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
+        return f"{name} is not one of the allowed values"
+    inner: list[tuple[object, Mapping, str]] = []
+    if isinstance(value, dict):
+        for key in schema.get("required", ()):
+            if key not in value:
+                return f"missing {key}"
+        if "properties" in schema:
+            for key in sorted(value):
+                if key not in schema["properties"]:
+                    return f"unexpected {key}"
+                inner.append((value[key], schema["properties"][key], key))
+    elif isinstance(value, list) and "items" in schema:
+        inner = [(item, schema["items"], f"{name}[{i}]") for i, item in enumerate(value)]
+    return next((wrong for part in inner if (wrong := violation(*part))), None)
 
 
 def argument_error(arguments: str | None, schema: Mapping | None) -> str | None:
-    """The first way in which JSON arguments break an object schema, or None."""
+    """The first way in which JSON arguments break a tool's object schema, or None."""
     if schema is None:
         return "unknown tool"
-    try:
-        given = json.loads(arguments or "")
-    except ValueError:
-        return "arguments are not JSON"
-    if not isinstance(given, dict):
+    given, wrong = parse_arguments(arguments)
+    if wrong is None and not isinstance(given, dict):
         return "arguments are not an object"
-    properties = schema.get("properties", {})
-    for name in schema.get("required", ()):
-        if name not in given:
-            return f"missing {name}"
-    for name, value in sorted(given.items()):
-        if name not in properties:
-            return f"unexpected {name}"
-        kind = properties[name].get("type")
-        if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind != "boolean"):
-            return f"{name} is not of type {kind}"
-    return None
+    return wrong or violation(given, schema)
 
 
 def call_order(calls: DataFrame) -> DataFrame:
@@ -117,10 +165,8 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
             for part, call_id, role, tool, text, problem in frame[columns[3:]].itertuples(index=False):
                 message = {"role": role, "content": text}
                 if part == 1:
-                    wrong = argument_error(text, schemas.get(tool))
-                    problem = wrong or problem
-                    given = text if wrong == "arguments are not JSON" else json.loads(text) if text else None
-                    message = {"role": role, "tool_calls": [{"id": call_id, "name": tool, "arguments": given}]}
+                    problem = argument_error(text, schemas.get(tool)) or problem
+                    message = {"role": role, "tool_calls": [{"id": call_id, "name": tool, "arguments": parse_arguments(text)[0]}]}
                 elif part == 2:
                     message["tool_call_id"] = call_id
                 out.append((canonical(message), problem))

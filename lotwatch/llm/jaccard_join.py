@@ -9,8 +9,9 @@ threshold. The join runs in three steps:
    which unrelated sets share most easily; the largest common part stays in both.
    Sets that share a part form a group.
 2. Each group is compared in tiles of a bounded number of sets from equal or
-   neighbouring size bands. Matrix products count the shingles that every two
-   sets share, and every pair is compared in one tile only.
+   neighbouring size bands, every pair in one tile only. Bitmaps of hashed
+   shingles bound from above how many two sets can share, which rules out sets
+   that met by chance; the shingles of the others are intersected exactly.
 3. The links' connected components name each document's group.
 
 Exact copies are one set throughout. A tile returns each set's number of links
@@ -41,6 +42,10 @@ from lotwatch.sources.tables import read_table
 TILE_SETS = 512
 #: Shingles of a tile that are compared at once, and columns of a matrix product.
 RANGE_SHINGLES, MATRIX_COLUMNS = 1 << 18, 4096
+#: Bits of a set's bitmap, as a power of two.
+BITMAP_BITS = 11
+#: Up to so many pairs per set are intersected one by one; in a tile full of near copies, a matrix product is quicker.
+FEW_PAIRS = 8
 #: Distinct sets that a task remembers, to give the keys of repeated copies once.
 COPIES_KNOWN = 200_000
 #: Parts added to each cut, and one more for every so many parts; as many are left out.
@@ -159,6 +164,32 @@ def _overlaps(arrays: list[np.ndarray]) -> np.ndarray:
     return both
 
 
+def _similar(both: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    return 100 * both >= percent * (sizes[:, None] + sizes - both)
+
+
+def possible_links(arrays: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which pairs of sets can be similar enough, judged by bitmaps of their hashed shingles.
+
+    A bit that only one set has set stands for a shingle, at least, that the other
+    lacks. So no pair that links is ever left out.
+    """
+    sizes = np.array([len(a) for a in arrays])
+    bits = np.zeros((len(arrays), 1 << BITMAP_BITS), bool)
+    bits[np.repeat(np.arange(len(arrays)), sizes), np.concatenate(arrays) >> np.uint64(64 - BITMAP_BITS)] = True
+    words = np.packbits(bits, axis=1).view(np.uint64)
+    lacking = np.array([np.bitwise_count(row & ~words).sum(1, dtype=np.int64) for row in words])
+    most = np.minimum(sizes[:, None] - lacking, (sizes[:, None] - lacking).T)
+    return _similar(most, sizes, percent)
+
+
+def _shared_by(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many elements a sorted set shares with each of the others."""
+    values = np.concatenate(others)
+    found = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
+    return np.diff(np.r_[0, np.cumsum(found)][np.r_[0, np.cumsum([len(o) for o in others])]])
+
+
 def _tile_links(sets: dict[int, tuple[int, int, bytes]], across: bool, percent: int) -> list[tuple[int, int, int]]:
     """Links that connect a tile's sets just as all of its links would, and each set's number of linked documents.
 
@@ -171,11 +202,19 @@ def _tile_links(sets: dict[int, tuple[int, int, bytes]], across: bool, percent:
     side, copies = (np.array([s[i] for s in sets.values()]) for i in (0, 1))
     arrays = [np.frombuffer(s[2], np.uint64) for s in sets.values()]
     sizes = np.array([len(a) for a in arrays])
-    both = _overlaps(arrays)
-    linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+    linked = possible_links(arrays, percent)
     np.fill_diagonal(linked, False)
     if across:
         linked &= side[:, None] != side
+    some = np.flatnonzero(linked.any(1))
+    if linked.sum() > 2 * FEW_PAIRS * len(ids):
+        linked[np.ix_(some, some)] &= _similar(_overlaps([arrays[i] for i in some]), sizes[some], percent)
+    else:
+        for i in some:
+            j = i + 1 + np.flatnonzero(linked[i, i + 1 :])
+            if len(j):
+                both = _shared_by(arrays[i], [arrays[k] for k in j])
+                linked[i, j] = linked[j, i] = 100 * both >= percent * (sizes[i] + sizes[j] - both)
     links = [(ids[i], ids[i], int(n)) for i, n in enumerate(linked @ copies) if n]
     left = np.ones(len(ids), bool)
     for first in range(len(ids)):

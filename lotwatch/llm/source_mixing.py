@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotwatch.llm.staging import materialize
+from lotwatch.llm.staging import materialize, unused_name
 from lotwatch.sources.tables import read_table
 
 #: Documents of a source that one draw handles; larger sources are drawn in slices.
@@ -95,11 +95,18 @@ def mix_plan(
 
 
 def mix_documents(docs: DataFrame, **settings: object) -> DataFrame:
-    """The mix itself: every document as often as its plan says, with all of its columns."""
-    plan = mix_plan(docs, **settings).select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "copies")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & word_count("text").eqNullSafe(F.col("_size"))
-    repeated = docs.join(plan.where("copies > 0").withColumnRenamed("copies", "_copies"), same)
-    return repeated.withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(*docs.columns)
+    """The mix itself: every document as often as its plan says, with all of its columns.
+
+    Columns beyond doc_id, text and source may have any name. An empty table
+    gives an empty mix.
+    """
+    plan = unused_name(docs, "plan")
+    chosen = mix_plan(docs, **settings).where("copies > 0").select(F.struct("doc_id", "source", "size", "copies").alias(plan))
+    same = (
+        F.col("doc_id").eqNullSafe(F.col(f"{plan}.doc_id")) & F.col("source").eqNullSafe(F.col(f"{plan}.source"))
+        & word_count("text").eqNullSafe(F.col(f"{plan}.size"))
+    )
+    return docs.join(chosen, same).select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col(f"{plan}.copies"))).alias(plan)).drop(plan)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,30 @@ def test_argument_errors():
     assert argument_error("{}", None) == "unknown tool"
 
 
+def test_schemas_hold_at_every_level():
+    kind = {"type": ["string", "null"]}
+    place = {"type": "object", "properties": {"city": {"type": "string"}, "unit": {"enum": ["km", "mi"]}}, "required": ["city"]}
+    schema = {"properties": {"name": kind, "place": place, "tags": {"type": "array", "items": {"type": "integer"}}}}
+    for good in ('{"name":null}', '{"name":"a"}', '{"place":{"city":"x","unit":"km"}}', '{"tags":[1,2]}', "{}"):
+        assert argument_error(good, schema) is None
+    wrong = {
+        '{"name":1}': "name is not of type string or null", '{"place":{}}': "missing city", '{"place":{"city":"x","unit":"m"}}': "unit is not one of the allowed values",
+        '{"tags":[1,true]}': "tags[1] is not of type integer", '{"place":{"city":"x","zip":1}}': "unexpected zip", '{"name":NaN}': "arguments are not JSON",
+    }
+    assert {text: argument_error(text, schema) for text in wrong} == wrong
+    assert argument_error('{"tags":' + "[" * 300 + "]" * 300 + "}", schema) == argument_error("[" * 100_000, schema) == "arguments are nested too deeply"
+
+
+def test_malformed_calls_become_messages(spark):
+    """Deliberately malformed arguments, made up for this test."""
+    texts = ["{", None, "", "NaN", '{"query": "\\ud800"}', "[" * 5000 + "]" * 5000, '"text"', "{}"]
+    calls = [(1, i, f"c{i}", tool, text, None, "") for i, text in enumerate(texts) for tool in ("search", "unheard of", None)]
+    frames = spark.createDataFrame([], MESSAGES), spark.createDataFrame(calls, CALLS), spark.createDataFrame([], RESULTS)
+    rows = format_chats(*frames, SCHEMAS).collect()
+    assert len(rows) == len(calls) and all(json.loads(r.message)["role"] == "assistant" for r in rows)
+    assert all(r.error for r in rows)
+
+
 def test_calls_are_linked_ordered_and_checked(spark):
     """The chats are made up for this test."""
     good = '{"query": "é", "limit": 2}'

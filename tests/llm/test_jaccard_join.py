@@ -104,3 +104,19 @@ def test_sets_that_just_link_share_a_part(percent):
                 continue
             b = np.concatenate((a[fewer:], pool[size : size + others]))
             assert len(np.intersect1d(_part_keys(np.sort(a), percent), _part_keys(np.sort(b), percent))), (size, fewer)
+
+
+@pytest.mark.parametrize("few", [0, 10**6])
+def test_bitmaps_rule_out_most_pairs_and_no_link(few, monkeypatch):
+    """A chain of sets, each sharing a quarter with the next, and some near copies among them."""
+    monkeypatch.setattr(jaccard_join, "FEW_PAIRS", few)
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 2**64, 200 * 80, dtype=np.uint64).reshape(80, 200)
+    sets = [np.unique(np.r_[a, b[:50]]) for a, b in zip(base[:-1], base[1:], strict=True)]
+    sets += [np.unique(np.r_[s[k:], rng.integers(0, 2**64, k, dtype=np.uint64)]) for s in sets[:20] for k in (2, 15, 30, 60)]
+    exact = np.array([[100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)) for b in sets] for a in sets])
+    possible = jaccard_join.possible_links(sets, 80)
+    assert not (exact & ~possible).any() and possible.sum() < 1.5 * exact.sum()
+    np.fill_diagonal(exact, False)
+    links = jaccard_join._tile_links({i: (0, 1, s.tobytes()) for i, s in enumerate(sets)}, False, 80)
+    assert {a: n for a, b, n in links if a == b} == {i: n for i, n in enumerate(exact.sum(1).tolist()) if n}

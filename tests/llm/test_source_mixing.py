@@ -52,3 +52,10 @@ def test_odd_rows(spark):
     assert mixed.columns == docs.columns
     assert mixed.where("doc_id = 1").count() == 4
     assert mix_documents(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_other_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(i, "a few words", "s", i, i, i, i) for i in range(9)], "doc_id long, text string, source string, _id long, _size long, plan long, copies long")
+    mixed = mix_documents(docs)
+    assert mixed.columns == docs.columns and all(r._id == r.plan == r.copies == r.doc_id for r in mixed.collect())
+    assert mix_documents(docs.limit(0)).count() == 0
