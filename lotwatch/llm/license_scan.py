@@ -13,7 +13,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwatch.llm.license_templates import NOTICES, PHRASES
 from lotwatch.sources.tables import read_table
@@ -109,8 +110,8 @@ class TemplateAutomaton:
         for a, b in edges.reshape(-1, 2):
             yield int(a), ids[a : b + 1].tolist()
 
-    def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], dict[str, float]]:
-        """(start and label of each phrase; the part of its best template that each label covers)."""
+    def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], list[tuple[str, int, int, float]]]:
+        """(start and label of each phrase; label, first and last word, and covered part of each span of a notice)."""
         places, matches = [], []
         for first, run in self.runs(words):
             state = length = 0
@@ -124,28 +125,36 @@ class TemplateAutomaton:
                 length = length + 1 if state else 0
                 places += [(i + 1 - self.lengths[p], self.labels[p]) for p in self.phrases[state] if self.lengths[p] <= length]
             matches.append((i + 1 - length, i + 1, state))
-        covered = {label: 1.0 for _, label in places}
-        for t, part in self._spans(matches).items():
+        return places, self._spans(matches)
+
+    def _spans(self, matches: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
+        """Chains of matches that cover enough of a notice."""
+        spans: list[tuple[str, int, int, float]] = []
+        #: For each notice, its open chain: first word, end in the text, last word of the notice, words covered.
+        chains: dict[int, tuple[int, int, int, int]] = {}
+
+        def close(t: int) -> None:
+            first, end, _, words = chains[t]
+            part = min(1.0, words / self.lengths[t])
             if part >= COVERED:
-                covered[self.labels[t]] = max(part, covered.get(self.labels[t], 0.0))
-        return places, covered
+                spans.append((self.labels[t], first, end - 1, part))
 
-    def _spans(self, matches: list[tuple[int, int, int]]) -> dict[int, float]:
-        """The largest part of each notice that one chain of matches covers."""
-        best: dict[int, float] = {}
-        chains: dict[int, tuple[int, int, int]] = {}
         for start, end, state in matches:
             for t, last in self.ends[state].items():
                 if t < self.n_phrases or end - start < min(MATCH_WORDS, self.lengths[t]):
                     continue
-                text_end, notice_end, words = chains.get(t, (-GAP_WORDS - 1, -1, 0))
                 begins = last + 1 - (end - start)
-                if start - text_end > GAP_WORDS or not -MATCH_WORDS < begins - notice_end <= GAP_WORDS + 1:
-                    text_end, notice_end, words = start, begins - 1, 0
+                first, text_end, notice_end, words = chains.get(t, (start, start, begins - 1, 0))
+                # A notice that starts again is a span of its own.
+                if begins == 0 or start - text_end > GAP_WORDS or not -MATCH_WORDS < begins - notice_end <= GAP_WORDS + 1:
+                    if t in chains:
+                        close(t)
+                    first, text_end, notice_end, words = start, start, begins - 1, 0
                 words += min(end - max(start, text_end), last - notice_end)
-                chains[t] = (end, last, words)
-                best[t] = max(best.get(t, 0.0), min(1.0, words / self.lengths[t]))
-        return best
+                chains[t] = (first, end, last, words)
+        for t in chains:
+            close(t)
+        return sorted(spans, key=lambda span: span[1:3])
 
 
 @lru_cache(maxsize=1)
@@ -157,38 +166,55 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """Find licence phrases and notices in every whole text.
 
     ``docs`` has ``doc_id`` (bigint) and ``text``; null counts as empty. Returns
-    one row per document: ``doc_id``, ``n_words``, ``n_base`` (places where a
-    phrase stands), ``first_word`` and ``last_word`` (smallest and largest
-    start of a phrase, counted from 0, else null), ``base_labels`` (of the
-    phrases), ``labels`` (also of covered notices), both distinct, sorted and
-    joined by commas, and ``score``, the largest part of a template covered.
+    one row per document: ``doc_id``, ``n_words`` and ``spans``, one for each
+    place of a phrase or notice: its ``label``, ``first_word`` and ``last_word``
+    (counted from 0), the part of the wording that it ``covered``, and whether
+    it is a ``phrase``. Texts without any have an empty array.
     """
-    kinds = {
-        "doc_id": pa.int64(), "n_words": pa.int64(), "n_base": pa.int64(), "first_word": pa.int64(),
-        "last_word": pa.int64(), "base_labels": pa.string(), "labels": pa.string(), "score": pa.float64(),
-    }
+    fields = {"label": pa.string(), "first_word": pa.int64(), "last_word": pa.int64(), "covered": pa.float64(), "phrase": pa.bool_()}
+    kinds = {"doc_id": pa.int64(), "n_words": pa.int64(), "spans": pa.list_(pa.struct(list(fields.items())))}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = default_automaton()
+        n_words = dict(zip(automaton.labels[: automaton.n_phrases], automaton.lengths, strict=False))
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+            sizes, spans = [], []
+            for text in batch.column("text"):
                 words = text_words(text.as_py())
-                places, covered = automaton.scan(words)
-                starts = [start for start, _ in places]
-                rows.append(
-                    (
-                        doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None),
-                        ",".join(sorted({label for _, label in places})), ",".join(sorted(covered)), max(covered.values(), default=0.0),
-                    )
-                )
-            columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
+                places, notices = automaton.scan(words)
+                found = [(label, start, start + n_words[label] - 1, 1.0, True) for start, label in places]
+                found += [(*span, False) for span in notices]
+                sizes.append(len(words))
+                spans.append([dict(zip(fields, span, strict=True)) for span in found])
+            columns = batch.column("doc_id").to_pylist(), sizes, spans
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], list(kinds))
 
-    schema = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    span = "struct<label:string,first_word:bigint,last_word:bigint,covered:double,phrase:boolean>"
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, n_words long, spans array<{span}>")
+
+
+def summarize_licenses(scanned: DataFrame) -> DataFrame:
+    """One line on each document of :func:`scan_licenses`.
+
+    Adds ``n_base`` (places where a phrase stands), ``first_word`` and
+    ``last_word`` (smallest and largest start of a phrase, else null),
+    ``base_labels`` (of the phrases), ``labels`` (also of covered notices), both
+    distinct, sorted and joined by commas, and ``score``, the largest part of a
+    wording covered.
+    """
+    phrases = F.filter("spans", lambda span: span["phrase"])
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")
+
+    return scanned.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["first_word"]).alias("first_word"), F.array_max(phrases["first_word"]).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.col("spans")["covered"]), F.lit(0.0)).alias("score"), "spans",
+    )
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence wording of every document."""
-    return scan_licenses(read_table(spark, data_dir, "documents"))
+    return summarize_licenses(scan_licenses(read_table(spark, data_dir, "documents")))

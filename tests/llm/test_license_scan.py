@@ -1,7 +1,7 @@
 import random
 import re
 
-from lotwatch.llm.license_scan import TemplateAutomaton, document_licenses, scan_licenses, text_words
+from lotwatch.llm.license_scan import TemplateAutomaton, document_licenses, scan_licenses, summarize_licenses, text_words
 from lotwatch.llm.license_templates import NOTICES, PHRASES
 
 
@@ -58,7 +58,7 @@ def test_phrases_and_changed_notices(spark):
         "gnu general public gnu general public license", "All rights reserved.",
     ]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, labels string, score int")
-    rows = {r.doc_id: r for r in scan_licenses(docs).collect()}
+    rows = {r.doc_id: r for r in summarize_licenses(scan_licenses(docs)).collect()}
     for i, text in enumerate(texts):
         assert base_columns(rows[i]) == brute_phrases(text), text
         assert set(rows[i].base_labels.split(",")) - {""} <= set(rows[i].labels.split(",")) and 0 <= rows[i].score <= 1
@@ -66,6 +66,21 @@ def test_phrases_and_changed_notices(spark):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_spans_say_where_each_notice_stands(spark):
+    mit, bsd = NOTICES["mit"], NOTICES["bsd"]
+    size, bsd_size = len(text_words(mit)), len(text_words(bsd))
+    text = f"one two {mit} x y z {mit} {bsd} all rights reserved all rights reserved mit license"
+    found = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    second = 2 + size + 3
+    third = second + size
+    rights = third + bsd_size
+    assert sorted((s.first_word, s.last_word, s.label, s.covered, s.phrase) for s in found.spans) == [
+        (2, 1 + size, "mit", 1.0, False), (second, third - 1, "mit", 1.0, False), (third, rights - 1, "bsd", 1.0, False),
+        (rights, rights + 2, "all-rights-reserved", 1.0, False), (rights + 3, rights + 5, "all-rights-reserved", 1.0, False),
+        (rights + 6, rights + 7, "mit", 1.0, True),
+    ]
+
+
 def test_stored_documents(spark, data_root):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect()}
     for r in document_licenses(spark, f"{data_root}/sf0.01").collect():
