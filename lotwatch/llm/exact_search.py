@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwatch.llm.staging import materialize
 from lotwatch.llm.vector_blocks import NO_ROW, best_of_blocks, pack_vectors, unpack
 from lotwatch.sources.tables import read_table
 
@@ -54,7 +55,9 @@ def top_inner_products(queries: DataFrame, rows: DataFrame, k: int = 20, scale:
         gone = np.take_along_axis(own, at, 1)
         return np.where(gone, np.iinfo(np.int64).max, np.take_along_axis(cost, at, 1)), np.where(gone, NO_ROW, ids[at])
 
-    found = best_of_blocks(pack_vectors(queries), pack_vectors(rows), compare, k, "long")
+    # Written once, as every block of queries meets every block of rows.
+    asked, blocks = materialize(pack_vectors(queries), "query_blocks"), materialize(pack_vectors(rows), "row_blocks")
+    found = best_of_blocks(asked, blocks, compare, k, "long")
     return found.select("query_id", "rank", "vec_id", (-F.col("cost")).alias("score"))
 
 

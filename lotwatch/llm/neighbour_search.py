@@ -111,7 +111,7 @@ def nearest_neighbours(queries: DataFrame, index: DataFrame, k: int = 10) -> Dat
             found[0][active], found[1][active] = merged
         return found
 
-    packed = pack_vectors(queries, allow_zero=False)
+    packed = materialize(pack_vectors(queries, allow_zero=False), "query_blocks")
     return best_of_blocks(packed, index, compare, k, "double").withColumnRenamed("cost", "score")
 
 

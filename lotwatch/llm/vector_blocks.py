@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 1024
+#: Blocks of queries whose best lists a task holds at once.
+BLOCKS_HELD = 64
 #: Fills the places of a best list that has fewer rows than places.
 NO_ROW = -(2**63)
 PACKED = "width int, ids binary, vectors binary"
@@ -84,24 +86,26 @@ def best_of_blocks(queries: DataFrame, blocks: DataFrame, compare: Callable, k:
     numpy_type = np.int64 if score_type == "long" else np.float64
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, ids, vectors, best = None, None, None, None
+        #: The best rows so far of each block of queries, by the block's ids.
+        best: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
 
         def found() -> Iterator[pa.RecordBatch]:
-            if best is not None:
-                places = best[1] != NO_ROW
+            while best:
+                ids, (cost, rows) = best.popitem()
+                places = rows != NO_ROW
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(ids, places.sum(1))), pa.array(best[1][places]), pa.array(best[0][places].astype(numpy_type))],
+                    [pa.array(np.repeat(np.frombuffer(ids, np.int64), places.sum(1))), pa.array(rows[places]), pa.array(cost[places].astype(numpy_type))],
                     ["query_id", "vec_id", "cost"],
                 )
 
         for batch in batches:
             for row in batch.to_pylist():
-                if row["q_ids"] != now:
+                block = row["q_ids"]
+                if block not in best and len(best) == BLOCKS_HELD:
                     yield from found()
-                    now, best = row["q_ids"], None
-                    ids, vectors = unpack(now, row["q_vectors"], row["q_width"])
-                new = compare(ids, vectors, row, best)
-                best = new if best is None else merge_best(best, new, k)
+                ids, vectors = unpack(block, row["q_vectors"], row["q_width"])
+                new = compare(ids, vectors, row, best.get(block))
+                best[block] = merge_best(best[block], new, k) if block in best else new
         yield from found()
 
     top = Window.partitionBy("query_id").orderBy("cost", "vec_id")
