@@ -38,11 +38,12 @@ _TERM_BYTES = bytes(b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90
 _COUNTS = ["lang", "source", "term", "times", "docs"]
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences (``times``) and documents (``docs``) of each term per ``lang`` and ``source``.
+def term_counts(docs: DataFrame, min_documents: int) -> DataFrame:
+    """Occurrences of each term per ``lang`` and ``source`` (``times``) and per lang (``lang_times``).
 
-    A row with a null term stands for each pair of lang and source, also one
-    without any terms. Null texts, langs and sources count as empty strings.
+    Only terms that at least ``min_documents`` documents of the language hold are
+    kept. A row with a null term stands for each pair of lang and source, also
+    one without any terms. Null texts, langs and sources count as empty strings.
     """
 
     def flush(counted: dict) -> Iterator[pa.RecordBatch]:
@@ -71,7 +72,11 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
     texts = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     partial = texts.mapInArrow(run, "lang string, source string, term string, times long, docs long")
-    return partial.groupBy("lang", "source", "term").agg(F.sum("times").alias("times"), F.sum("docs").alias("docs"))
+    # Tasks have counted already. Dealt by term, the rows serve the sums per source and per language alike.
+    counts = partial.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("times").alias("times"), F.sum("docs").alias("docs"))
+    in_lang = Window.partitionBy("lang", "term")
+    counts = counts.withColumn("lang_times", F.sum("times").over(in_lang)).withColumn("docs", F.sum("docs").over(in_lang))
+    return counts.where(F.col("term").isNull() | (F.col("docs") >= min_documents)).drop("docs")
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -91,7 +96,7 @@ def _bitmaps(kept: DataFrame, terms: DataFrame) -> DataFrame:
     number = F.row_number().over(order) - 1
     places = terms.withColumn("slice", part).select("lang", "term", "slice", F.floor(number / 64).alias("word"), (number % 64).alias("bit"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
-    return kept.join(places, ["lang", "term"]).groupBy("lang", "slice", "word", "source", "p", "p0").agg(F.bit_or(bit).alias("bits"))
+    return kept.drop("terms").join(places, ["lang", "term"]).groupBy("lang", "slice", "word", "source", "p", "p0").agg(F.bit_or(bit).alias("bits"))
 
 
 def _distances(groups: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -131,22 +136,20 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     ``top_terms`` terms whose share most exceeds the whole language's. Ties go to
     the smaller item. An empty table gives no rows.
     """
-    counts = materialize(term_counts(docs), "term_counts")
+    counts = materialize(term_counts(docs, min_documents), "term_counts")
     groups = counts.where("term is null").select("lang", "source")
-    terms = counts.where("term is not null").groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("times").alias("lang_times"))
-    terms = terms.where(F.col("docs") >= min_documents).select("lang", "term", "lang_times")
+    kept = counts.where("term is not null")
+    terms = materialize(kept.groupBy("lang", "term").agg(F.first("lang_times").alias("lang_times")), "corpus_terms")
     langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_times").alias("lang_total"))
-    terms = materialize(terms.join(langs, "lang"), "corpus_terms")
-    kept = counts.where("term is not null").select("lang", "source", "term", "times").join(terms, ["lang", "term"])
     totals = kept.groupBy("lang", "source").agg(F.sum("times").alias("total"))
-    groups = groups.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0, ["total", "terms"])
+    groups = groups.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0, ["total", "terms", "lang_total"])
     groups = materialize(groups.withColumn("p0", share(F.lit(0), F.col("total"), F.col("terms"))), "corpus_sources")
-    kept = kept.join(groups.select("lang", "source", "total", "p0"), ["lang", "source"])
+    kept = kept.join(groups.select("lang", "source", "total", "lang_total", "terms", "p0"), ["lang", "source"])
     kept = kept.withColumn("p", share(F.col("times"), F.col("total"), F.col("terms")))
     kept = materialize(kept.withColumn("q", share(F.col("lang_times"), F.col("lang_total"), F.col("terms"))), "corpus_shares")
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    pairs = _distances(groups, _bitmaps(kept, terms)).select("lang", "source", F.lit("pair").alias("part"), F.col("other").alias("item"), "value")
+    pairs = _distances(groups, _bitmaps(kept, terms.join(langs, "lang"))).select("lang", "source", F.lit("pair").alias("part"), F.col("other").alias("item"), "value")
     above = kept.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), (F.col("p") - F.col("q")).alias("value"))
     above = above.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_terms)
     return pairs.withColumn("rank", F.row_number().over(order)).union(above)
