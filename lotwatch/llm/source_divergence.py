@@ -141,6 +141,8 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     kept = counts.where("term is not null")
     terms = materialize(kept.groupBy("lang", "term").agg(F.first("lang_times").alias("lang_times")), "corpus_terms")
     langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_times").alias("lang_total"))
+    # Written, so that the rows are dealt anew by slice and not numbered by whole languages.
+    terms = materialize(terms.join(langs, "lang"), "terms_with_totals")
     totals = kept.groupBy("lang", "source").agg(F.sum("times").alias("total"))
     groups = groups.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0, ["total", "terms", "lang_total"])
     groups = materialize(groups.withColumn("p0", share(F.lit(0), F.col("total"), F.col("terms"))), "corpus_sources")
@@ -149,7 +151,7 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     kept = materialize(kept.withColumn("q", share(F.col("lang_times"), F.col("lang_total"), F.col("terms"))), "corpus_shares")
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    pairs = _distances(groups, _bitmaps(kept, terms.join(langs, "lang"))).select("lang", "source", F.lit("pair").alias("part"), F.col("other").alias("item"), "value")
+    pairs = _distances(groups, _bitmaps(kept, terms)).select("lang", "source", F.lit("pair").alias("part"), F.col("other").alias("item"), "value")
     above = kept.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), (F.col("p") - F.col("q")).alias("value"))
     above = above.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_terms)
     return pairs.withColumn("rank", F.row_number().over(order)).union(above)
