@@ -160,3 +160,24 @@ def test_late_snapshots(spark):
         "b": ("rejected_late", D(2024, 1, 3)),
         "d": ("applied", D(2024, 1, 3)),
     }
+
+
+def test_only_first_days_reach_the_join(spark):
+    """Listings stay online for 40 days; the texts of the later days are left out where they are read."""
+    ids = spark.range(100).withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(39))))
+    obs = ids.select("id", F.date_add(F.lit(D(2024, 1, 1)), F.col("day") + (F.col("id") % 7).cast("int")).alias("snapshot_date"), F.lit("car").alias("name"))
+    spans = lc.lifecycle_spans(obs)
+    assert lc.likely_first_rows(obs, spans).count() < 200
+    first = lc.first_day_rows(obs, spans)
+    assert first.count() == 100 and first.where("snapshot_date <> date_added").isEmpty()
+
+
+def test_sale_dates_of_repeated_rows_and_rows_without_id(spark):
+    sold, day, later = D(2024, 1, 5), D(2024, 2, 1), D(2024, 2, 3)
+    stored = [(1, None), (1, sold), (2, None), (2, None), (3, sold), (4, None), (None, None), (None, sold)]
+    state = spark.createDataFrame([("text", *r) for r in stored], "name string, id bigint, date_sold date")
+    spans = spark.createDataFrame([(1, later, None), (2, day, later)], "id bigint, last_seen date, date_sold date")
+    got = lc.with_new_sale_dates(state, spans, spark.createDataFrame([(day,)], "_first_pending date"))
+    assert got.columns == state.columns
+    want = [(1, None), (1, None), (2, later), (2, later), (3, sold), (4, day), (None, day), (None, sold)]
+    assert sorted(map(str, got.collect())) == sorted(str(r) for r in spark.createDataFrame([("text", *w) for w in want], state.schema).collect())
