@@ -1,8 +1,8 @@
 """Listing lifecycle maintained from snapshots that arrive as a stream.
 
 A snapshot may arrive as several files, in one micro-batch or more; the
-lifecycle is right once all of them are in. Each batch updates a per-listing
-summary (first and last sighting, and the first day's rows), which is
+lifecycle is right once all of them are in. Each batch updates two tables, the
+first and last sighting of every listing and its first day's rows, which are
 independent of arrival order; a late snapshot is therefore placed by its date.
 The sale date is derived from the calendar of all dates seen when the
 lifecycle is read, so the result equals a batch backfill.
@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwatch.operators import lifecycle as lc
+from lotwatch.operators.prefilter import bits_for, may_match
 from lotwatch.sources.snapshots import observations
-from lotwatch.sources.storage import VersionedTable
+from lotwatch.sources.storage import VersionedTable, materialize
 
 
 class StreamingLifecycle:
@@ -42,52 +43,33 @@ class StreamingLifecycle:
             if obs.isEmpty():
                 # Only undated snapshots or rows without id: nothing to apply, also on a replay.
                 return
-            spans = obs.groupBy("id").agg(
-                F.min("snapshot_date").alias("_b_first"), F.max("snapshot_date").alias("_b_last")
-            )
-            first_rows = obs.join(
-                spans, (obs["id"] == spans["id"]) & (obs["snapshot_date"] == spans["_b_first"])
-            ).drop(spans["id"]).drop("snapshot_date", "snapshot_name", "scraped_at")
-            old = self.table.read("rows")
+            spans = obs.groupBy("id").agg(F.min("snapshot_date").alias("date_added"), F.max("snapshot_date").alias("last_date"))
+            spans = materialize(spans, "batch_spans")
+            old, seen = self.table.read("rows"), self.table.read("seen")
             if old is None:
-                rows = first_rows.withColumnRenamed("_b_first", "first_date").withColumnRenamed(
-                    "_b_last", "last_date"
-                )
+                taken, rows = spans.select("id", "date_added"), None
             else:
-                old_spans = old.groupBy("id").agg(
-                    F.min("first_date").alias("_o_first"), F.max("last_date").alias("_o_last")
-                )
-                both = old_spans.join(spans, "id", "full_outer").select(
-                    "id",
-                    "_o_first",
-                    "_b_first",
-                    F.least("_o_first", "_b_first").alias("first_date"),
-                    F.greatest("_o_last", "_b_last").alias("last_date"),
-                )
-                keep_old = both.where(F.col("_b_first").isNull() | (F.col("_o_first") <= F.col("_b_first")))
-                take_new = both.where(F.col("_o_first").isNull() | (F.col("_b_first") <= F.col("_o_first")))
-                payload = [c for c in old.columns if c not in ("first_date", "last_date")]
-                kept = old.drop("first_date", "last_date").join(
-                    keep_old.select("id", "first_date", "last_date"), "id"
-                )
-                new = first_rows.drop("_b_first", "_b_last").join(
-                    take_new.select("id", "first_date", "last_date"), "id"
-                )
-                rows = kept.select(*payload, "first_date", "last_date").unionByName(
-                    new.select(*payload, "first_date", "last_date"), allowMissingColumns=True
+                known = spans.join(seen.select("id", F.col("date_added").alias("_known")), "id", "left")
+                taken = materialize(known.where("_known is null or date_added <= _known").select("id", "date_added"), "taken_days")
+                # Only a late snapshot replaces stored rows; all others are copied as they are read.
+                earlier = materialize(known.where("date_added < _known").select("id"), "earlier_days")
+                bits = bits_for(earlier.count())
+                rows = may_match(old, earlier, "id", bits, matching=False).unionByName(
+                    may_match(old, earlier, "id", bits).join(earlier, "id", "left_anti")
                 )
-            self._commit(rows, self.table.read("calendar"), batch_id, obs)
+                seen_before = seen.select("id", "date_added", "last_date")
+                spans = spans.unionByName(seen_before).groupBy("id").agg(F.min("date_added").alias("date_added"), F.max("last_date").alias("last_date"))
+            new = lc.first_day_rows(obs, taken).drop("snapshot_date", "snapshot_name", "scraped_at", "date_added")
+            rows = new if rows is None else rows.unionByName(new, allowMissingColumns=True)
+            self._commit(rows, spans, self.table.read("calendar"), batch_id, obs)
         finally:
             batch.unpersist()
 
-    def _commit(self, rows: DataFrame | None, calendar: DataFrame | None, batch_id: int, obs: DataFrame) -> None:
+    def _commit(self, rows: DataFrame, seen: DataFrame, calendar: DataFrame | None, batch_id: int, obs: DataFrame) -> None:
         dates = obs.select("snapshot_date").distinct()
         cal = dates if calendar is None else calendar.unionByName(dates).distinct()
         progress = self.spark.createDataFrame([(batch_id,)], "batch_id bigint")
-        parts = {"calendar": cal, "progress": progress}
-        if rows is not None:
-            parts["rows"] = rows
-        self.table.commit(parts)
+        self.table.commit({"calendar": cal, "progress": progress, "seen": seen, "rows": rows})
 
     def lifecycle(self) -> DataFrame | None:
         """The lifecycle as a backfill over every snapshot seen so far."""
@@ -97,9 +79,9 @@ class StreamingLifecycle:
         cal = lc.calendar_of(self.table.read("calendar")).select(
             F.col("snapshot_date").alias("last_date"), F.col("next_date").alias("date_sold")
         )
-        out = rows.join(F.broadcast(cal), "last_date", "left").withColumnRenamed("first_date", "date_added")
-        payload = [c for c in rows.columns if c not in ("first_date", "last_date")]
-        keyed = lc.assign_surrogate_keys(out.select(*payload, "date_added", "date_sold"))
+        sales = self.table.read("seen").join(F.broadcast(cal), "last_date", "left").select("id", "date_added", "date_sold")
+        keyed = lc.assign_surrogate_keys(rows.join(sales, "id").select(*rows.columns, "date_added", "date_sold"))
+        payload = rows.columns
         return keyed.select("internal_id", *payload, "date_added", "date_sold")
 
 

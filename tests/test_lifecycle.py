@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from lotwatch.operators import lifecycle as lc
 from lotwatch.operators import prices as pr
 from lotwatch.sources.snapshots import observations, scan_snapshots, skipped_snapshot_names
+from lotwatch.sources.storage import new_run_folder
+from lotwatch.streaming.lifecycle_stream import StreamingLifecycle
 
 D = dt.date
 DAYS = [D(2024, 1, 30), D(2024, 1, 31), D(2024, 2, 1), D(2024, 2, 3), D(2024, 2, 4)]
@@ -181,3 +183,13 @@ def test_sale_dates_of_repeated_rows_and_rows_without_id(spark):
     assert got.columns == state.columns
     want = [(1, None), (1, None), (2, later), (2, later), (3, sold), (4, day), (None, day), (None, sold)]
     assert sorted(map(str, got.collect())) == sorted(str(r) for r in spark.createDataFrame([("text", *w) for w in want], state.schema).collect())
+
+
+def test_stream_keeps_sightings_apart_from_texts(spark, raw):
+    """The newest day first, then the others: stored texts are only replaced by those of earlier days."""
+    stream = StreamingLifecycle(spark, new_run_folder(spark, "test_stream"))
+    for batch, day in enumerate(reversed(DAYS)):
+        stream.apply_batch(spark.createDataFrame(snapshot_rows([day]), SCHEMA), batch)
+    assert "last_date" not in stream.table.read("rows").columns
+    columns = ("internal_id", "id", "price", "name", "date_added", "date_sold")
+    assert sorted(stream.lifecycle().select(*columns).collect()) == sorted(lc.lifecycle_backfill(observations(raw)).select(*columns).collect())
