@@ -32,6 +32,8 @@ WIDTHS = (4, 8, 16, 32, 64, 128, 256)
 PIECES_KNOWN = 400_000
 #: Rows of a matrix.
 MATRIX_ROWS = 50_000
+#: Rows decoded at once; bounds the texts that a task holds.
+DECODED_ROWS = 500
 NO_TOKEN = 2**31 - 1
 
 
@@ -197,15 +199,21 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     return docs.mapInArrow(run, _with_column(docs, "token_ids"))
 
 
+def decode_batches(batches: Iterable[pa.RecordBatch], tokens: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
+    """Batches of at most DECODED_ROWS rows, with the bytes that ``token_ids`` stand for as ``decoded``."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, DECODED_ROWS):
+            part = batch.slice(first, DECODED_ROWS)
+            texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())) for ids in part.column("token_ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
+
+
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``decoded``: the bytes that ``token_ids`` stand for. Null counts as no ids."""
     encoded = encoded.drop("decoded")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = load_vocabulary(ranks_path).tokens.__getitem__
-        for batch in batches:
-            texts = (b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())) for ids in batch.column("token_ids").to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+        yield from decode_batches(batches, load_vocabulary(ranks_path).tokens)
 
     return encoded.mapInArrow(run, _with_column(encoded, "decoded"))
 

@@ -35,7 +35,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_POWERS.get("up", ())) < n:
-        size = max(n, CHUNK_BYTES * 2)
+        size = max(n, CHUNK_BYTES + 1)
         for key, base in (("up", int(_STEP)), ("down", pow(int(_STEP), -1, 2**64))):
             steps = np.full(size, np.uint64(base))
             steps[0] = 1

@@ -3,11 +3,12 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from lotwatch.llm.byte_bpe import SPLIT_PATTERN, default_ranks_path, document_tokens, encode_texts, load_vocabulary
+from lotwatch.llm.byte_bpe import DECODED_ROWS, SPLIT_PATTERN, decode_batches, default_ranks_path, document_tokens, encode_texts, load_vocabulary
 from lotwatch.llm.token_counts import count_tokens, document_token_counts
 
 TEXTS = [
@@ -33,6 +34,17 @@ def test_ids_match_the_library(docs):
     assert {r.doc_id: np.frombuffer(r.token_ids, "<u4").tolist() for r in rows} == {i: encoding.encode_ordinary(t or "") for i, t in enumerate(TEXTS)}
 
 
+def test_decodes_large_batches_in_parts():
+    n = 2 * DECODED_ROWS + 1
+    ids = [None if i % 3 == 0 else np.array([i % 2, 2], "<u4").tobytes() for i in range(n)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
+    parts = list(decode_batches([batch], {0: b"a", 1: b"b", 2: b"c"}))
+    assert [p.num_rows for p in parts] == [DECODED_ROWS, DECODED_ROWS, 1]
+    rows = pa.Table.from_batches(parts)
+    assert rows["doc_id"].to_pylist() == list(range(n))
+    assert rows["decoded"].to_pylist() == [b"" if i % 3 == 0 else (b"ac", b"bc")[i % 2] for i in range(n)]
+
+
 def test_both_merge_paths_agree():
     vocabulary = load_vocabulary(default_ranks_path())
     rng = np.random.default_rng(1)
